@@ -1,0 +1,183 @@
+"""The layered batch job: raw tables to bronze, silver, marts and indicator tables.
+
+Every step replaces the tables it writes and reads what the step before it
+stored, never the earlier step's plan. That cuts the lineage at each layer,
+so the six-table item join is computed once per run rather than once per
+indicator, and a run stopped at any point can simply be started again.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import logging
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emporium.operators import cleaning, indicators, marts, quality
+from emporium.session import shared_dir
+from emporium.sources.lake import Lake
+from emporium.sources.raw import read_raw_tables
+from emporium.tables import SILVER_NAMES
+
+log = logging.getLogger(__name__)
+
+MART_LAYERS = {"items_base": "silver", "mart_sales": "gold", "mart_delivery": "gold",
+               "mart_payments": "gold", "mart_geo": "gold"}
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def _count(df: DataFrame, name: str, column: str) -> DataFrame:
+    return df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias(column))
+
+
+def default_lake(spark: SparkSession, source: str) -> Lake:
+    """The lake of ``source`` below the session's shared folder, one per source folder."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return Lake(spark, f"{shared_dir(spark)}/emporium-lake/{tag}")
+
+
+def load_report(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Row and column count of each raw table; each table's schema is logged."""
+    for name, df in raw.items():
+        log.info("raw table %s: %s", name, df.schema.simpleString())
+    return _union([
+        _count(df, name, "row_count").withColumn("column_count", F.lit(len(df.columns)))
+        for name, df in raw.items()])
+
+
+def write_bronze(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Copy each raw table unchanged to bronze; rows written per table."""
+    for name, df in raw.items():
+        lake.write(df, "bronze", name)
+    return _union([_count(lake.read("bronze", name), name, "rows_written") for name in raw])
+
+
+def write_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Clean each raw table and store it under its silver name; raw and silver row counts."""
+    for name, df in raw.items():
+        lake.write(cleaning.CLEANERS[name](df), "silver", SILVER_NAMES[name])
+    counts = _union(
+        [_count(df, SILVER_NAMES[name], "raw_rows").withColumn("silver_rows", F.lit(None))
+         for name, df in raw.items()]
+        + [_count(lake.read("silver", SILVER_NAMES[name]), SILVER_NAMES[name], "silver_rows")
+           .withColumn("raw_rows", F.lit(None)) for name in raw])
+    return (counts.groupBy("table_name")
+            .agg(F.max("raw_rows").cast("long").alias("raw_rows"),
+                 F.max("silver_rows").cast("long").alias("silver_rows")))
+
+
+def stored_silver(lake: Lake) -> dict[str, DataFrame]:
+    """The silver tables as stored, under their silver names."""
+    return {silver_name: lake.read("silver", silver_name) for silver_name in SILVER_NAMES.values()}
+
+
+def write_quality_report(lake: Lake) -> DataFrame | None:
+    """Check the stored silver tables and store the report; a failure is logged, not raised."""
+    try:
+        report = quality.quality_report(stored_silver(lake))
+        lake.write(report, "reports", "quality_report")
+        return lake.read("reports", "quality_report")
+    except Exception:
+        log.exception("quality report failed; the run goes on")
+        return None
+
+
+def write_marts(lake: Lake) -> DataFrame:
+    """Build the wide item table and the four marts from stored silver; rows per mart.
+
+    The wide item table is stored first and the marts built on it read it
+    back, so its joins run once.
+    """
+    s = stored_silver(lake)
+    base = marts.items_base(s["order_items"], s["orders"], s["products"], s["sellers"],
+                            s["customers"], s["product_category_translation"])
+    lake.write(base, "silver", "items_base")
+    base = lake.read("silver", "items_base")
+    lake.write(marts.mart_sales(base), "gold", "mart_sales")
+    lake.write(marts.mart_delivery(base, s["reviews"]), "gold", "mart_delivery")
+    lake.write(marts.mart_payments(s["payments"], s["orders"], s["customers"]),
+               "gold", "mart_payments")
+    lake.write(marts.mart_geo(base, s["geolocation"]), "gold", "mart_geo")
+    return _union([
+        _count(lake.read(layer, name), name, "row_count")
+        .select(F.col("table_name").alias("mart_name"), F.lit(layer).alias("layer"), "row_count")
+        for name, layer in MART_LAYERS.items()])
+
+
+def write_kpis(lake: Lake) -> DataFrame:
+    """Compute the fifteen indicators from the stored marts, one gold table each."""
+    stored = {"sales": lake.read("gold", "mart_sales"),
+              "delivery": lake.read("gold", "mart_delivery"),
+              "payments": lake.read("gold", "mart_payments")}
+    for name in indicators.KPI_INPUTS:
+        lake.write(indicators.kpi(name, stored).coalesce(1), "gold", name)
+    return _union([
+        _count(lake.read("gold", name), name, "row_count")
+        .select(F.col("table_name").alias("kpi_name"), "row_count")
+        for name in indicators.KPI_INPUTS])
+
+
+def full_refresh(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Run every layer in order; one row (layer, table_name, row_count) per table written."""
+    for row in load_report(raw).collect():
+        log.info("loaded %s: %s rows, %s columns", *row)
+    bronze = write_bronze(lake, raw)
+    stored_raw = {name: lake.read("bronze", name) for name in raw}
+    silver = write_silver(lake, stored_raw)
+    write_quality_report(lake)
+    mart_rows = write_marts(lake)
+    kpi_rows = write_kpis(lake)
+    return _union([
+        bronze.select(F.lit("bronze").alias("layer"), "table_name",
+                      F.col("rows_written").alias("row_count")),
+        silver.select(F.lit("silver").alias("layer"), "table_name",
+                      F.col("silver_rows").alias("row_count")),
+        mart_rows.select("layer", F.col("mart_name").alias("table_name"), "row_count"),
+        kpi_rows.select(F.lit("gold").alias("layer"), F.col("kpi_name").alias("table_name"),
+                        "row_count"),
+    ])
+
+
+# Runnable forms over a folder of raw tables, storing below the session's shared folder.
+
+def raw_load_report(spark: SparkSession, source: str) -> DataFrame:
+    """Row and column count of each of the nine raw tables."""
+    return load_report(read_raw_tables(spark, source))
+
+
+def bronze_copy(spark: SparkSession, source: str) -> DataFrame:
+    """Copy every raw table to the bronze layer, replacing the previous copy."""
+    return write_bronze(default_lake(spark, source), read_raw_tables(spark, source))
+
+
+def silver_build(spark: SparkSession, source: str) -> DataFrame:
+    """Clean the raw tables into the silver layer; raw and silver row counts."""
+    return write_silver(default_lake(spark, source), read_raw_tables(spark, source))
+
+
+def marts_build(spark: SparkSession, source: str) -> DataFrame:
+    """Store the silver layer from the raw tables, then build and store the marts from it."""
+    lake = default_lake(spark, source)
+    write_silver(lake, read_raw_tables(spark, source))
+    return write_marts(lake)
+
+
+def kpi_tables_build(spark: SparkSession, source: str) -> DataFrame:
+    """Store silver and marts from the raw tables, then the fifteen indicator tables."""
+    lake = default_lake(spark, source)
+    write_silver(lake, read_raw_tables(spark, source))
+    write_marts(lake)
+    return write_kpis(lake)
+
+
+def full_refresh_run(spark: SparkSession, source: str) -> DataFrame:
+    """The whole job from raw tables to indicator tables."""
+    return full_refresh(default_lake(spark, source), read_raw_tables(spark, source))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-LAYERS = ("bronze", "silver", "gold")
+# Storage layers, and the area for run reports such as the quality report.
+LAYERS = ("bronze", "silver", "gold", "reports")
 
 
 @dataclass(frozen=True)
@@ -37,3 +39,9 @@ class Lake:
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
+
+    def row_count(self, layer: str, name: str) -> DataFrame:
+        """One row (layer, table_name, row_count) counted from the stored table."""
+        return self.read(layer, name).agg(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"))
