@@ -24,15 +24,8 @@ def _zero_if_missing(column: str) -> F.Column:
     return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
-    """One order per order_id with both ids, a status, and possible dates.
-
-    The survivor of an order_id (null included) is the first row when the
-    other columns, in name order, are sorted ascending with nulls last. A
-    survivor is kept only if it was delivered at or after both purchase and
-    carrier hand-off (or not delivered), and approved at or after purchase
-    (or not approved); a comparison with a missing date fails.
-    """
+def order_rules(orders: DataFrame) -> DataFrame:
+    """The rules clean_orders applies after deduplication: ids, status default, dates."""
     delivered = F.col("order_delivered_customer_date")
     purchased = F.col("order_purchase_timestamp")
     approved = F.col("order_approved_at")
@@ -41,12 +34,24 @@ def clean_orders(orders: DataFrame) -> DataFrame:
          | ((delivered >= purchased) & (delivered >= F.col("order_delivered_carrier_date"))))
         & (approved.isNull() | (approved >= purchased))
     )
-    return (first_per_key(orders, ["order_id"])
+    return (orders
             .where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
             .withColumn("order_status", F.coalesce(F.col("order_status"), F.lit(UNKNOWN)))
             .where(possible))
 
 
+def clean_orders(orders: DataFrame) -> DataFrame:
+    """One order per order_id with both ids, a status, and possible dates.
+
+    The survivor of an order_id (null included) is the first row when the
+    other columns, in name order, are sorted ascending with nulls last. A
+    survivor is kept only if it was delivered at or after both purchase and
+    carrier hand-off (or not delivered), and approved at or after purchase
+    (or not approved); a comparison with a missing date fails.
+    """
+    return order_rules(first_per_key(orders, ["order_id"]))
+
+
 def clean_customers(customers: DataFrame) -> DataFrame:
     """One customer per customer_id; a missing city or state becomes 'unknown'."""
     return (first_per_key(customers, ["customer_id"])
@@ -57,12 +62,9 @@ def clean_customers(customers: DataFrame) -> DataFrame:
             }))
 
 
-def clean_order_items(items: DataFrame) -> DataFrame:
-    """Distinct item rows with order, product and seller; missing amounts become 0.0.
-
-    Rows equal only after the defaults are filled all stay. Negative amounts stay.
-    """
-    return (items.distinct()
+def item_rules(items: DataFrame) -> DataFrame:
+    """The rules clean_order_items applies after deduplication: ids and amount defaults."""
+    return (items
             .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
                    & F.col("seller_id").isNotNull())
             .withColumns({
@@ -71,9 +73,17 @@ def clean_order_items(items: DataFrame) -> DataFrame:
             }))
 
 
-def clean_payments(payments: DataFrame) -> DataFrame:
-    """Distinct payment rows with an order id; defaults for type, instalments and value."""
-    return (payments.distinct()
+def clean_order_items(items: DataFrame) -> DataFrame:
+    """Distinct item rows with order, product and seller; missing amounts become 0.0.
+
+    Rows equal only after the defaults are filled all stay. Negative amounts stay.
+    """
+    return item_rules(items.distinct())
+
+
+def payment_rules(payments: DataFrame) -> DataFrame:
+    """The rules clean_payments applies after deduplication: order id and defaults."""
+    return (payments
             .where(F.col("order_id").isNotNull())
             .withColumns({
                 "payment_type": F.coalesce(F.col("payment_type"), F.lit(UNKNOWN)),
@@ -82,13 +92,14 @@ def clean_payments(payments: DataFrame) -> DataFrame:
             }))
 
 
-def clean_reviews(reviews: DataFrame) -> DataFrame:
-    """One review per (review_id, order_id); the score read leniently, 3 when unreadable.
+def clean_payments(payments: DataFrame) -> DataFrame:
+    """Distinct payment rows with an order id; defaults for type, instalments and value."""
+    return payment_rules(payments.distinct())
 
-    The survivor is chosen on the raw text of the score. Missing comment title
-    and message become empty text.
-    """
-    return (first_per_key(reviews, ["review_id", "order_id"])
+
+def review_rules(reviews: DataFrame) -> DataFrame:
+    """The rules clean_reviews applies after deduplication: ids, score, comment defaults."""
+    return (reviews
             .where(F.col("review_id").isNotNull() & F.col("order_id").isNotNull())
             .withColumns({
                 "review_score": F.coalesce(lenient_int("review_score"), F.lit(NEUTRAL_SCORE)),
@@ -97,6 +108,15 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
             }))
 
 
+def clean_reviews(reviews: DataFrame) -> DataFrame:
+    """One review per (review_id, order_id); the score read leniently, 3 when unreadable.
+
+    The survivor is chosen on the raw text of the score. Missing comment title
+    and message become empty text.
+    """
+    return review_rules(first_per_key(reviews, ["review_id", "order_id"]))
+
+
 def clean_products(products: DataFrame) -> DataFrame:
     """One product per product_id; category 'unknown' and zero dimensions when missing.
 

@@ -34,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "emporium",
     settings = dict(SESSION_DEFAULTS)
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
+    # Streaming state (per-key survivors, rows seen) kept off the JVM heap.
+    settings["spark.sql.streaming.stateStore.providerClass"] = (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
