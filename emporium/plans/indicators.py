@@ -55,8 +55,14 @@ def score_by_lateness(spark: SparkSession, source: str) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Payment rows and value per payment type."""
-    return ind.payment_mix(Marketplace(spark, source).payments_mart)
+    """Payment rows and value per payment type.
+
+    The payments mart joins orders and customers with left joins on keys the
+    cleaners make unique, so it holds each silver payment exactly once; the
+    mix reads only payment columns and is therefore taken from the silver
+    payments directly, without the two joins.
+    """
+    return ind.payment_mix(Marketplace(spark, source).payments)
 
 
 def revenue_by_state(spark: SparkSession, source: str) -> DataFrame:
@@ -119,7 +125,7 @@ def top_sellers_masked(spark: SparkSession, source: str) -> DataFrame:
 
 def payment_share(spark: SparkSession, source: str) -> DataFrame:
     """Each payment type's share of payment rows and value."""
-    return ind.payment_share(ind.payment_mix(Marketplace(spark, source).payments_mart))
+    return ind.payment_share(payment_mix(spark, source))
 
 
 def item_revenue_total(spark: SparkSession, source: str) -> DataFrame:
