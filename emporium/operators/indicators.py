@@ -42,13 +42,11 @@ def _revenue_by(sales: DataFrame, keys: list[Column | str]) -> DataFrame:
     return sales.groupBy(*keys).agg(half_up(exact_sum("price"), 2).alias("ca"))
 
 
-# K1
 def revenue_total(sales: DataFrame) -> DataFrame:
     """Total revenue of the sales mart (null when it is empty)."""
     return sales.agg(half_up(exact_sum("price"), 2).alias("ca_total"))
 
 
-# K2
 def revenue_monthly(sales: DataFrame) -> DataFrame:
     """Revenue per month of purchase; a missing purchase time is a null month."""
     return (sales.groupBy(month_start().alias("mois"))
@@ -56,40 +54,34 @@ def revenue_monthly(sales: DataFrame) -> DataFrame:
             .orderBy(F.col("mois").asc_nulls_first()))
 
 
-# K3
 def average_basket(sales: DataFrame) -> DataFrame:
     """Mean over orders of the order's unrounded price total."""
     baskets = sales.groupBy("order_id").agg(exact_sum("price").alias("basket"))
     return baskets.agg(half_up(F.avg("basket"), 2).alias("panier_moyen"))
 
 
-# K4
 def top_categories(sales: DataFrame, limit: int | None = TOP) -> DataFrame:
     """English categories by revenue; untranslated categories form the null group."""
     return _ranked(_revenue_by(sales, ["product_category_name_english"]), "ca",
                    ["product_category_name_english"], limit)
 
 
-# K5
 def top_sellers(sales: DataFrame, limit: int | None = TOP) -> DataFrame:
     """Sellers by revenue."""
     return _ranked(_revenue_by(sales, ["seller_id"]), "ca", ["seller_id"], limit)
 
 
-# K6
 def lead_time_mean(delivery: DataFrame) -> DataFrame:
     """Mean lead time in days of delivered order-seller rows, 1 decimal."""
     return _delivered(delivery).agg(round_mean(lead_days(), 1).alias("delai_moyen_jours"))
 
 
-# K7
 def late_rate(delivery: DataFrame) -> DataFrame:
     """Percentage of delivered order-seller rows delivered late, 2 decimals."""
     return _delivered(delivery).agg(
         percent(F.sum(is_late().cast("long")), F.count(F.lit(1)), 2).alias("taux_retard_pct"))
 
 
-# K8
 def review_score_mean(delivery: DataFrame) -> DataFrame:
     """Mean review score over all order-seller rows, delivered or not."""
     return delivery.agg(round_mean("review_score", 2).alias("note_moyenne"))
@@ -99,14 +91,12 @@ def _lateness_label() -> Column:
     return F.when(is_late(), F.lit("retard")).otherwise(F.lit("a_temps"))
 
 
-# K9
 def score_by_lateness(delivery: DataFrame) -> DataFrame:
     """Mean review score of late ('retard') and on-time ('a_temps') delivered rows."""
     return (_delivered(delivery).groupBy(_lateness_label().alias("en_retard"))
             .agg(round_mean("review_score", 2).alias("note_moyenne")))
 
 
-# K10
 def payment_mix(payments: DataFrame) -> DataFrame:
     """Payment rows (``nb_commandes``) and summed value per payment type, most used first."""
     return (payments.groupBy("payment_type")
@@ -115,20 +105,17 @@ def payment_mix(payments: DataFrame) -> DataFrame:
             .orderBy(F.col("nb_commandes").desc(), F.col("payment_type").asc_nulls_last()))
 
 
-# K11
 def revenue_by_state(sales: DataFrame, limit: int | None = TOP) -> DataFrame:
     """Customer states by revenue."""
     return _ranked(_revenue_by(sales, ["customer_state"]), "ca", ["customer_state"], limit)
 
 
-# K12
 def status_counts(sales: DataFrame) -> DataFrame:
     """Item rows (``nb_commandes``) per order status text as stored, most frequent first."""
     return (sales.groupBy("order_status").agg(F.count(F.lit(1)).alias("nb_commandes"))
             .orderBy(F.col("nb_commandes").desc(), F.col("order_status").asc_nulls_last()))
 
 
-# K13
 def score_by_category(delivery: DataFrame, sales: DataFrame, limit: int | None = TOP,
                       weight_by_item: bool = False) -> DataFrame:
     """Categories by mean review score.
@@ -147,7 +134,6 @@ def score_by_category(delivery: DataFrame, sales: DataFrame, limit: int | None =
     return _ranked(scored, "note_moyenne", ["product_category_name_english"], limit)
 
 
-# K14
 def lead_time_by_state(delivery: DataFrame, limit: int | None = TOP) -> DataFrame:
     """Customer states by mean lead time of delivered rows, slowest first."""
     per_state = (_delivered(delivery).groupBy("customer_state")
@@ -155,7 +141,6 @@ def lead_time_by_state(delivery: DataFrame, limit: int | None = TOP) -> DataFram
     return _ranked(per_state, "delai_moyen_jours", ["customer_state"], limit)
 
 
-# K15
 def revenue_by_seller_state(sales: DataFrame, limit: int | None = TOP) -> DataFrame:
     """Sellers, with their own state, by revenue."""
     return _ranked(_revenue_by(sales, ["seller_id", "seller_state"]), "ca",

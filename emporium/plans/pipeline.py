@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from emporium.sources.raw import read_raw_tables
 from emporium.tables import SILVER_NAMES
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
 
 MART_LAYERS = {"items_base": "silver", "mart_sales": "gold", "mart_delivery": "gold",
                "mart_payments": "gold", "mart_geo": "gold"}
@@ -34,8 +38,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return result
 
 
-def _count(df: DataFrame, name: str, column: str) -> DataFrame:
-    return df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias(column))
+# Independent writes of one layer submitted at once, as concurrent Spark jobs.
+CONCURRENT_WRITES = 4
+
+
+def _all(tasks: list[Callable[[], T]], workers: int = CONCURRENT_WRITES) -> list[T]:
+    """Run independent Spark actions concurrently; results in task order, errors raised."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        return [f.result() for f in [pool.submit(task) for task in tasks]]
+
+
+def _report(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small report of per-table figures gathered by the job."""
+    return spark.createDataFrame(rows, schema)
 
 
 def default_lake(spark: SparkSession, source: str) -> Lake:
@@ -45,33 +60,35 @@ def default_lake(spark: SparkSession, source: str) -> Lake:
 
 
 def load_report(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Row and column count of each raw table; each table's schema is logged."""
+    """Row and column count of each raw table, counted in one pass each; schemas are logged."""
     for name, df in raw.items():
         log.info("raw table %s: %s", name, df.schema.simpleString())
     return _union([
-        _count(df, name, "row_count").withColumn("column_count", F.lit(len(df.columns)))
+        df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+               F.lit(len(df.columns)).alias("column_count"))
         for name, df in raw.items()])
 
 
 def write_bronze(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Copy each raw table unchanged to bronze; rows written per table."""
-    for name, df in raw.items():
-        lake.write(df, "bronze", name)
-    return _union([_count(lake.read("bronze", name), name, "rows_written") for name in raw])
+    counts = _all([partial(lake.write, df, "bronze", name) for name, df in raw.items()])
+    written = list(zip(raw, counts))
+    return _report(lake.spark, written, "table_name string, rows_written bigint")
 
 
-def write_silver(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Clean each raw table and store it under its silver name; raw and silver row counts."""
-    for name, df in raw.items():
-        lake.write(cleaning.CLEANERS[name](df), "silver", SILVER_NAMES[name])
-    counts = _union(
-        [_count(df, SILVER_NAMES[name], "raw_rows").withColumn("silver_rows", F.lit(None))
-         for name, df in raw.items()]
-        + [_count(lake.read("silver", SILVER_NAMES[name]), SILVER_NAMES[name], "silver_rows")
-           .withColumn("raw_rows", F.lit(None)) for name in raw])
-    return (counts.groupBy("table_name")
-            .agg(F.max("raw_rows").cast("long").alias("raw_rows"),
-                 F.max("silver_rows").cast("long").alias("silver_rows")))
+def write_silver(lake: Lake, raw: Mapping[str, DataFrame],
+                 raw_rows: Mapping[str, int] | None = None) -> DataFrame:
+    """Clean each raw table and store it under its silver name; raw and silver row counts.
+
+    ``raw_rows`` gives the raw tables' row counts when the caller already
+    knows them (as after writing bronze); otherwise each table is counted.
+    """
+    stored = _all([partial(lake.write, cleaning.CLEANERS[name](df), "silver", SILVER_NAMES[name])
+                   for name, df in raw.items()])
+    counted = ([raw_rows[name] for name in raw] if raw_rows is not None
+               else _all([df.count for df in raw.values()]))
+    rows = [(SILVER_NAMES[name], c, w) for name, c, w in zip(raw, counted, stored)]
+    return _report(lake.spark, rows, "table_name string, raw_rows bigint, silver_rows bigint")
 
 
 def stored_silver(lake: Lake) -> dict[str, DataFrame]:
@@ -79,12 +96,10 @@ def stored_silver(lake: Lake) -> dict[str, DataFrame]:
     return {silver_name: lake.read("silver", silver_name) for silver_name in SILVER_NAMES.values()}
 
 
-def write_quality_report(lake: Lake) -> DataFrame | None:
+def write_quality_report(lake: Lake) -> int | None:
     """Check the stored silver tables and store the report; a failure is logged, not raised."""
     try:
-        report = quality.quality_report(stored_silver(lake))
-        lake.write(report, "reports", "quality_report")
-        return lake.read("reports", "quality_report")
+        return lake.write(quality.quality_report(stored_silver(lake)), "reports", "quality_report")
     except Exception:
         log.exception("quality report failed; the run goes on")
         return None
@@ -97,19 +112,21 @@ def write_marts(lake: Lake) -> DataFrame:
     back, so its joins run once.
     """
     s = stored_silver(lake)
+    counts = {}
     base = marts.items_base(s["order_items"], s["orders"], s["products"], s["sellers"],
                             s["customers"], s["product_category_translation"])
-    lake.write(base, "silver", "items_base")
+    counts["items_base"] = lake.write(base, "silver", "items_base")
     base = lake.read("silver", "items_base")
-    lake.write(marts.mart_sales(base), "gold", "mart_sales")
-    lake.write(marts.mart_delivery(base, s["reviews"]), "gold", "mart_delivery")
-    lake.write(marts.mart_payments(s["payments"], s["orders"], s["customers"]),
-               "gold", "mart_payments")
-    lake.write(marts.mart_geo(base, s["geolocation"]), "gold", "mart_geo")
-    return _union([
-        _count(lake.read(layer, name), name, "row_count")
-        .select(F.col("table_name").alias("mart_name"), F.lit(layer).alias("layer"), "row_count")
-        for name, layer in MART_LAYERS.items()])
+    built = {
+        "mart_sales": marts.mart_sales(base),
+        "mart_delivery": marts.mart_delivery(base, s["reviews"]),
+        "mart_payments": marts.mart_payments(s["payments"], s["orders"], s["customers"]),
+        "mart_geo": marts.mart_geo(base, s["geolocation"]),
+    }
+    counts.update(zip(built, _all([partial(lake.write, df, "gold", name)
+                                   for name, df in built.items()])))
+    return _report(lake.spark, [(name, MART_LAYERS[name], counts[name]) for name in MART_LAYERS],
+                   "mart_name string, layer string, row_count bigint")
 
 
 def write_kpis(lake: Lake) -> DataFrame:
@@ -117,21 +134,21 @@ def write_kpis(lake: Lake) -> DataFrame:
     stored = {"sales": lake.read("gold", "mart_sales"),
               "delivery": lake.read("gold", "mart_delivery"),
               "payments": lake.read("gold", "mart_payments")}
-    for name in indicators.KPI_INPUTS:
-        lake.write(indicators.kpi(name, stored).coalesce(1), "gold", name)
-    return _union([
-        _count(lake.read("gold", name), name, "row_count")
-        .select(F.col("table_name").alias("kpi_name"), "row_count")
-        for name in indicators.KPI_INPUTS])
+    names = list(indicators.KPI_INPUTS)
+    counts = _all([partial(lake.write, indicators.kpi(name, stored).coalesce(1), "gold", name)
+                   for name in names])
+    rows = list(zip(names, counts))
+    return _report(lake.spark, rows, "kpi_name string, row_count bigint")
 
 
 def full_refresh(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Run every layer in order; one row (layer, table_name, row_count) per table written."""
-    for row in load_report(raw).collect():
-        log.info("loaded %s: %s rows, %s columns", *row)
+    for name, df in raw.items():
+        log.info("raw table %s: %s", name, df.schema.simpleString())
     bronze = write_bronze(lake, raw)
+    bronze_rows = {r.table_name: r.rows_written for r in bronze.collect()}
     stored_raw = {name: lake.read("bronze", name) for name in raw}
-    silver = write_silver(lake, stored_raw)
+    silver = write_silver(lake, stored_raw, bronze_rows)
     write_quality_report(lake)
     mart_rows = write_marts(lake)
     kpi_rows = write_kpis(lake)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Storage layers, and the area for run reports such as the quality report.
@@ -28,20 +29,19 @@ class Lake:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     def write(self, df: DataFrame, layer: str, name: str,
-              partition_by: tuple[str, ...] = ()) -> str:
-        """Replace table ``name`` of ``layer`` with the rows of ``df``."""
-        target = self.path(layer, name)
-        writer = df.write.mode("overwrite")
+              partition_by: tuple[str, ...] = ()) -> int:
+        """Replace table ``name`` of ``layer`` with the rows of ``df``; return the rows written.
+
+        The count is observed at the root of the writing stage, where each
+        partition is committed once, so it needs no second pass and stays
+        exact when tasks are retried.
+        """
+        observation = Observation(f"rows_{uuid.uuid4().hex}")
+        writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        return target
+        writer.parquet(self.path(layer, name))
+        return int(observation.get["rows"])
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
-
-    def row_count(self, layer: str, name: str) -> DataFrame:
-        """One row (layer, table_name, row_count) counted from the stored table."""
-        return self.read(layer, name).agg(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("row_count"))
