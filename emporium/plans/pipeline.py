@@ -143,10 +143,12 @@ def write_kpis(lake: Lake) -> DataFrame:
 
 def full_refresh(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Run every layer in order; one row (layer, table_name, row_count) per table written."""
-    for name, df in raw.items():
-        log.info("raw table %s: %s", name, df.schema.simpleString())
     bronze = write_bronze(lake, raw)
     bronze_rows = {r.table_name: r.rows_written for r in bronze.collect()}
+    for name, df in raw.items():
+        # The load report: bronze holds every raw row, so its counts are the raw counts.
+        log.info("raw table %s: %d rows, %d columns, %s", name, bronze_rows[name],
+                 len(df.columns), df.schema.simpleString())
     stored_raw = {name: lake.read("bronze", name) for name in raw}
     silver = write_silver(lake, stored_raw, bronze_rows)
     write_quality_report(lake)

@@ -12,6 +12,8 @@ round(s / n, d) = sign(s) * ((2 * |s| * 10^d + n) // (2 * n)) / 10^d.
 
 from __future__ import annotations
 
+from emporium.tables import RAW_SCHEMAS
+
 
 def _half_up(s: str, n: str, digits: int) -> str:
     """SQL for s / n rounded half up to ``digits`` decimals (s, n integers, n > 0)."""
@@ -428,8 +430,95 @@ SELECT geolocation_zip_code_prefix, CAST(count(*) AS BIGINT) AS group_count,
        list_sort(list_distinct(list(geolocation_city))) AS cities
 FROM silver_geolocation GROUP BY 1 HAVING count(*) > 1""")
 
+
+def _null_rows(table: str, columns: list[str]) -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS \"{c}\"" for c in columns)
+    names = ", ".join(f"'{c}'" for c in columns)
+    values = ", ".join(f'"{c}"' for c in columns)
+    return (f"SELECT '{table}' AS table_name, column_name, CAST(null_count AS BIGINT) AS null_count,"
+            f" CAST(total AS BIGINT) AS total_rows FROM (SELECT count(*) AS total, {counts} "
+            f"FROM {table}) UNPIVOT (null_count FOR column_name IN ({values}))")
+
+
+def _raw_columns(table: str) -> list[str]:
+    return [part.strip().split(" ")[0] for part in RAW_SCHEMAS[table].split(",")]
+
+
+def _raw_types(table: str) -> dict[str, str]:
+    return dict(part.strip().split(" ", 1) for part in RAW_SCHEMAS[table].split(","))
+
+
+DQ_NULLS = "\nUNION ALL\n".join(
+    f"SELECT table_name, column_name, null_count, "
+    f"{_half_up('1000 * null_count', 'total_rows', 0)} / 10.0 AS null_pct, total_rows "
+    f"FROM ({_null_rows(t, _raw_columns(t))}) WHERE null_count > 0"
+    for t in RAW_SCHEMAS)
+
+TABLE_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT table_name, column_name, CASE column_name "
+    + " ".join(f"WHEN '{c}' THEN '{ty}'" for c, ty in _raw_types(t).items())
+    + f" END AS data_type, total_rows - null_count AS non_null_count, null_count "
+    f"FROM ({_null_rows(t, _raw_columns(t))})"
+    for t in RAW_SCHEMAS)
+
+RAW_LOAD_REPORT = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST({len(_raw_columns(t))} AS INTEGER) AS column_count FROM {t}"
+    for t in RAW_SCHEMAS)
+
+_SILVER_VIEWS = {"orders": ("silver_orders", "market_orders"),
+                 "customers": ("silver_customers", "customers"),
+                 "order_items": ("silver_items", "order_items"),
+                 "payments": ("silver_payments", "order_payments"),
+                 "reviews": ("silver_reviews", "order_reviews"),
+                 "products": ("silver_products", "products")}
+
+
+def _silver_nulls(name: str) -> str:
+    view, raw = _SILVER_VIEWS[name]
+    return (f"SELECT table_name, 'nulls' AS check_name, column_name, null_count AS violations, "
+            f"total_rows FROM ({_null_rows(view, _raw_columns(raw)).replace(repr(view), repr(name), 1)})"
+            f" WHERE null_count > 0")
+
+
+def _silver_check(name: str, check: str, column: str, condition: str) -> str:
+    view = _SILVER_VIEWS[name][0]
+    return (f"SELECT '{name}', '{check}', '{column}', "
+            f"CAST(count(*) FILTER (WHERE {condition}) AS BIGINT), CAST(count(*) AS BIGINT) "
+            f"FROM {view}")
+
+
+def _silver_duplicates(name: str, key: str) -> str:
+    view = _SILVER_VIEWS[name][0]
+    return (f"SELECT '{name}', 'duplicate_keys', '{key}', CAST(count(*) - (SELECT count(*) FROM "
+            f"(SELECT DISTINCT {key} FROM {view})) AS BIGINT), CAST(count(*) AS BIGINT) FROM {view}")
+
+
+QUALITY_REPORT = _with("\nUNION ALL\n".join(
+    [_silver_nulls(n) for n in _SILVER_VIEWS]
+    + [_silver_duplicates("orders", "order_id"), _silver_duplicates("customers", "customer_id"),
+       _silver_duplicates("products", "product_id"),
+       _silver_check("order_items", "negative_values", "price", "price < 0"),
+       _silver_check("order_items", "negative_values", "freight_value", "freight_value < 0"),
+       _silver_check("payments", "negative_values", "payment_value", "payment_value < 0"),
+       _silver_check("orders", "date_order", "order_delivered_customer_date",
+                     "order_delivered_customer_date < order_purchase_timestamp"),
+       _silver_check("reviews", "score_range", "review_score",
+                     "review_score < 1 OR review_score > 5")]))
+
+REVIEW_TERM_COUNTS = _with("""
+SELECT review_score, word, CAST(sum(n) AS BIGINT) AS occurrences, CAST(count(*) AS BIGINT) AS reviews
+FROM (SELECT review_id, order_id, review_score, lower(word) AS word, count(*) AS n
+      FROM (SELECT review_id, order_id, review_score,
+                   unnest(regexp_extract_all(review_comment_message, '\\p{L}+')) AS word
+            FROM silver_reviews)
+      GROUP BY ALL)
+GROUP BY review_score, word""")
+
+
 # Statement of each report, by report name.
 REFERENCE_SQL: dict[str, str] = {
     name.lower(): value for name, value in dict(globals()).items()
     if name.isupper() and not name.startswith("_") and isinstance(value, str)
+    and name != "RAW_SCHEMAS"
 }
