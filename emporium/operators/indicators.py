@@ -256,3 +256,51 @@ def payment_share(mix: DataFrame) -> DataFrame:
         F.when(total_value != 0,
                half_up(value * 100 / total_value, 1)).alias("value_pct"),
     )
+
+
+def delivery_vs_estimate_by_state(delivery: DataFrame) -> DataFrame:
+    """Per customer state: how many days before the promised date deliveries arrive.
+
+    Over delivered order-seller rows with a promise: ``days_early`` is the
+    promised calendar date minus the delivery date (negative when late),
+    averaged and rounded half up to 1 decimal; ``on_time_pct`` is the share
+    not delivered after the promised timestamp, 2 decimals.
+    """
+    promised = _delivered(delivery).where(F.col("order_estimated_delivery_date").isNotNull())
+    days_early = F.datediff(F.to_date("order_estimated_delivery_date"),
+                            F.to_date("order_delivered_customer_date"))
+    return (promised.groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("delivered_rows"),
+                 round_mean(days_early, 1).alias("mean_days_early"),
+                 F.sum((~is_late()).cast("long")).alias("_on_time"))
+            .select("customer_state", "delivered_rows", "mean_days_early",
+                    percent(F.col("_on_time"), F.col("delivered_rows"), 2).alias("on_time_pct"))
+            .orderBy(F.col("customer_state").asc_nulls_last()))
+
+
+def freight_share_by_category(sales: DataFrame) -> DataFrame:
+    """Per English category: item rows and freight as a percentage of price (2 decimals)."""
+    return (sales.groupBy("product_category_name_english")
+            .agg(F.count(F.lit(1)).alias("item_rows"),
+                 exact_sum("freight_value").alias("_freight"), exact_sum("price").alias("_price"))
+            .select("product_category_name_english", "item_rows",
+                    F.when(F.col("_price") != 0,
+                           half_up(F.col("_freight") * 100 / F.col("_price"), 2))
+                    .alias("freight_pct"))
+            .orderBy(F.col("product_category_name_english").asc_nulls_last()))
+
+
+MIN_SELLER_ROWS = 5
+
+
+def seller_lead_time_ranking(delivery: DataFrame, limit: int = TOP,
+                             min_rows: int = MIN_SELLER_ROWS) -> DataFrame:
+    """Sellers with the slowest mean lead time over at least ``min_rows`` delivered rows."""
+    per_seller = (_delivered(delivery).where(F.col("order_purchase_timestamp").isNotNull())
+                  .groupBy("seller_id")
+                  .agg(F.count(F.lit(1)).alias("delivered_rows"),
+                       round_mean(lead_days(), 1).alias("delai_moyen_jours"))
+                  .where(F.col("delivered_rows") >= min_rows))
+    return (per_seller.orderBy(F.col("delai_moyen_jours").desc_nulls_last(),
+                               F.col("seller_id").asc_nulls_last())
+            .limit(limit))

@@ -159,3 +159,24 @@ def order_delay_impact(spark: SparkSession, source: str) -> DataFrame:
     """Mean score of delivered orders, late versus on time."""
     m = Marketplace(spark, source)
     return exploration.order_delay_impact(m.orders, m.reviews)
+
+
+def delivery_vs_estimate_by_state(spark: SparkSession, source: str) -> DataFrame:
+    """Days delivered ahead of the promise and on-time share per customer state."""
+    return ind.delivery_vs_estimate_by_state(Marketplace(spark, source).delivery)
+
+
+def freight_share_by_category(spark: SparkSession, source: str) -> DataFrame:
+    """Freight as a percentage of price per English category."""
+    return ind.freight_share_by_category(Marketplace(spark, source).sales)
+
+
+def seller_lead_time_ranking(spark: SparkSession, source: str) -> DataFrame:
+    """The ten sellers with the slowest deliveries, over at least five delivered rows."""
+    return ind.seller_lead_time_ranking(Marketplace(spark, source).delivery)
+
+
+def repeat_buyer_share_monthly(spark: SparkSession, source: str) -> DataFrame:
+    """Buying persons per month and the share who had bought before."""
+    m = Marketplace(spark, source)
+    return exploration.repeat_buyer_share_monthly(m.orders, m.customers)

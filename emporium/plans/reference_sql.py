@@ -516,6 +516,43 @@ FROM (SELECT review_id, order_id, review_score, lower(word) AS word, count(*) AS
 GROUP BY review_score, word""")
 
 
+DELIVERY_VS_ESTIMATE_BY_STATE = _with(f"""
+SELECT customer_state, CAST(count(*) AS BIGINT) AS delivered_rows,
+       {_half_up('sum(date_diff(\'day\', CAST(order_delivered_customer_date AS DATE), '
+                 'CAST(order_estimated_delivery_date AS DATE)))', 'count(*)', 1)}
+         AS mean_days_early,
+       {_half_up('100 * count(*) FILTER (WHERE NOT late)', 'count(*)', 2)} AS on_time_pct
+FROM delivered WHERE order_estimated_delivery_date IS NOT NULL
+GROUP BY 1""", marts=True)
+FREIGHT_SHARE_BY_CATEGORY = _with("""
+SELECT product_category_name_english, CAST(count(*) AS BIGINT) AS item_rows,
+       CASE WHEN sum(CAST(price AS DECIMAL(20,8))) <> 0 THEN
+         CAST(round(CAST(sum(CAST(freight_value AS DECIMAL(20,8))) * 100 AS DECIMAL(38,10))
+                    / sum(CAST(price AS DECIMAL(20,8))), 2) AS DOUBLE) END AS freight_pct
+FROM mart_sales GROUP BY 1""", marts=True)
+SELLER_LEAD_TIME_RANKING = _with(f"""
+SELECT seller_id, CAST(count(*) AS BIGINT) AS delivered_rows,
+       {_half_up('sum(lead_days)', 'count(*)', 1)} AS delai_moyen_jours
+FROM delivered WHERE order_purchase_timestamp IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 5
+ORDER BY delai_moyen_jours DESC NULLS LAST, seller_id ASC LIMIT 10""", marts=True)
+REPEAT_BUYER_SHARE_MONTHLY = _with(f"""
+SELECT mois, CAST(count(*) AS BIGINT) AS buyers, CAST(sum(r) AS BIGINT) AS returning_buyers,
+       {_half_up('100 * sum(r)', 'count(*)', 2)} AS returning_pct
+FROM (SELECT CAST(date_trunc('month', b.order_purchase_timestamp) AS DATE) AS mois,
+             b.customer_unique_id,
+             max(CAST(b.order_purchase_timestamp > f.first_purchase AS INTEGER)) AS r
+      FROM (SELECT o.order_purchase_timestamp, c.customer_unique_id
+            FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+            WHERE o.order_purchase_timestamp IS NOT NULL) b
+      JOIN (SELECT c.customer_unique_id, min(o.order_purchase_timestamp) AS first_purchase
+            FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+            WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1) f
+        ON b.customer_unique_id = f.customer_unique_id
+      GROUP BY 1, 2)
+GROUP BY mois""")
+
+
 # Statement of each report, by report name.
 REFERENCE_SQL: dict[str, str] = {
     name.lower(): value for name, value in dict(globals()).items()
