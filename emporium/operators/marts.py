@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.operators.skew import hot_keys, salted_join
+
 ITEMS_BASE_COLUMNS = (
     "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
     "freight_value", "customer_id", "order_status", "order_purchase_timestamp",
@@ -59,14 +61,18 @@ def items_base(items: DataFrame, orders: DataFrame, products: DataFrame, sellers
     is hash-partitioned by order_id whenever it is shuffled; the delivery mart
     and per-order aggregates downstream reuse that partitioning instead of
     shuffling the item rows again. The product and seller joins are skew
-    prone (one seller can hold a large share of the items): adaptive execution
-    splits a skewed partition, or broadcasts the dimension when its measured
-    size is under the broadcast threshold.
+    prone (one seller can hold a large share of the items), so they are
+    salted joins: a product or seller with very many items is spread over
+    several tasks. Small dimensions are still broadcast when Spark measures
+    them under the broadcast threshold.
     """
     orders_with_customer = orders.join(customers, "customer_id", "inner")
-    return (items
-            .join(products, "product_id", "inner")
-            .join(sellers, "seller_id", "inner")
+    # Both hot-key tables are counted from the item rows themselves, so the
+    # seller count does not recompute the product join.
+    with_product = salted_join(items, products, "product_id", "inner",
+                               hot=hot_keys(items, "product_id"))
+    return (salted_join(with_product, sellers, "seller_id", "inner",
+                        hot=hot_keys(items, "seller_id"))
             .join(orders_with_customer, "order_id", "inner")
             .join(translation, "product_category_name", "left")
             .select(*ITEMS_BASE_COLUMNS))
@@ -109,11 +115,15 @@ def mart_payments(payments: DataFrame, orders: DataFrame, customers: DataFrame)
 
 
 def mart_geo(base: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """Geography mart: item rows with the mean coordinates of each group of the customer's zip."""
+    """Geography mart: item rows with the mean coordinates of each group of the customer's zip.
+
+    A zip with very many items is salted, so it does not load one task.
+    """
     places = geolocation.select(
-        F.col("geolocation_zip_code_prefix").alias("_zip"), "geolocation_lat", "geolocation_lng")
-    return (base.select(*GEO_COLUMNS, "customer_zip_code_prefix")
-            .join(places, F.col("customer_zip_code_prefix") == F.col("_zip"), "left")
+        F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
+        "geolocation_lat", "geolocation_lng")
+    return (salted_join(base.select(*GEO_COLUMNS, "customer_zip_code_prefix"), places,
+                        "customer_zip_code_prefix", "left")
             .select(*GEO_COLUMNS, "geolocation_lat", "geolocation_lng"))
 
 

@@ -210,12 +210,19 @@ def join_fanout(items: DataFrame, payments: DataFrame) -> DataFrame:
 
 def _missing_parent(child: DataFrame, reference: str, parent: DataFrame, key: str,
                     check_name: str) -> DataFrame:
+    """Rows of ``child`` whose ``reference`` has no equal ``key`` in ``parent``.
+
+    Child rows are counted per reference value before the join (combined on
+    the map side), so a value held by a large share of the rows costs one
+    row per map task rather than one task holding all of them.
+    """
+    per_value = child.groupBy(F.col(reference).alias("_ref")).agg(F.count(F.lit(1)).alias("_rows"))
     found = parent.select(F.col(key).alias("_ref")).distinct().withColumn("_found", F.lit(True))
-    return (child.select(F.col(reference).alias("_ref"))
-            .join(found, "_ref", "left")
+    return (per_value.join(found, "_ref", "left")
             .agg(F.lit(check_name).alias("check_name"),
-                 F.count_if(F.col("_found").isNull()).alias("violations"),
-                 F.count(F.lit(1)).alias("total_rows")))
+                 F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))), F.lit(0))
+                 .alias("violations"),
+                 F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_rows")))
 
 
 def orphan_rows_report(orders: DataFrame, customers: DataFrame, items: DataFrame,

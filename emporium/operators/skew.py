@@ -1,0 +1,88 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A shuffle join sends every row of a key to one task, so a seller holding a
+third of all items would make one task do a third of the work. Keys whose
+row count passes ``rows_per_bucket`` are salted: their fact rows are spread
+over several buckets by a hash of the row, and the dimension rows of those
+keys are copied once per bucket; the join then runs on (key, bucket).
+
+A dimension whose estimated size is under the session's broadcast
+threshold is broadcast instead: the fact then stays where it is, and no
+key can overload a task.
+
+The hot keys come from a per-key count, combined on the map side before it
+shuffles. At most total_rows / rows_per_bucket keys can be hot, which bounds
+the small key table that is broadcast to both sides. The bucket of a row is
+a hash of its values, never a random number, so a recomputed task puts
+every row in the same bucket again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more rows than this is spread over several buckets.
+ROWS_PER_BUCKET = 1_000_000
+# Upper bound on the buckets of one key (and on copies of its dimension rows).
+MAX_BUCKETS = 512
+
+
+def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+             max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """(key, _buckets) for every key of ``fact`` holding more than ``rows_per_bucket`` rows."""
+    buckets = F.least(F.lit(max_buckets),
+                      F.ceil(F.col("_rows") / F.lit(rows_per_bucket)).cast("int"))
+    return (fact.where(F.col(key).isNotNull())
+            .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > rows_per_bucket)
+            .select(key, buckets.alias("_buckets")))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``, the statistic its own broadcast rule compares."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast threshold in bytes (-1 when broadcasting is off)."""
+    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30,
+             "gb": 1 << 30}
+    text = value.strip().lower()
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[:-len(suffix)].strip().lstrip("-").isdigit():
+            return int(text[:-len(suffix)]) * units[suffix]
+    return int(text)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                hot: DataFrame | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+                max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """``fact.join(dim, key, how)`` (inner or left) with hot keys spread over buckets.
+
+    The result has the rows and columns of the plain join whatever keys are
+    salted, so ``hot`` may be computed from a cheaper source than ``fact``
+    (such as the table ``fact`` was joined from); by default it is counted
+    from ``fact``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    limit = broadcast_limit(dim)
+    if 0 <= estimated_bytes(dim) <= limit:
+        # Small enough to send whole to every task: the fact is not shuffled,
+        # so a hot key cannot overload one task.
+        return fact.join(F.broadcast(dim), key, how)
+    if hot is None:
+        hot = hot_keys(fact, key, rows_per_bucket, max_buckets)
+    hot = F.broadcast(hot)
+    fact_columns = [c for c in fact.columns if c != key]
+    bucket = F.when(F.col("_buckets") > 1,
+                    F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]),
+                           F.col("_buckets"))).otherwise(F.lit(0)).cast("int")
+    salted_fact = (fact.join(hot, key, "left")
+                   .select(key, *[F.col(f"`{c}`") for c in fact_columns], bucket.alias("_bucket")))
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)
+    salted_dim = (dim.join(hot, key, "left")
+                  .select(*[F.col(f"`{c}`") for c in dim.columns], F.explode(copies).alias("_bucket")))
+    return salted_fact.join(salted_dim, [key, "_bucket"], how).drop("_bucket")
