@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.text import NON_LETTERS
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 def with_label(reviews: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def sentiment_pipeline() -> Pipeline:
         IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
         LogisticRegression(featuresCol="_features", labelCol="label", weightCol="_weight",
                            probabilityCol="_probability", rawPredictionCol="_raw",
-                           predictionCol="_prediction", regParam=0.01, maxIter=50),
+                           predictionCol="_prediction", regParam=0.01, maxIter=30),
     ])
 
 

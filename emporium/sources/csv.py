@@ -31,6 +31,16 @@ CSV_OPTIONS = {
 }
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV export with column types inferred from the data (one extra pass).
+
+    Inference types a column from its values alone: an all-digit zip column
+    such as '01037' becomes the integer 1037, and a column that is empty in
+    one export and not in another changes type. Prefer :func:`read_csv_table`.
+    """
+    return spark.read.options(**{**CSV_OPTIONS, "inferSchema": "true"}).csv(path)
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str | None = None,
                    schema: StructType | None = None, lenient: bool = False) -> DataFrame:
     """Read a CSV export and bind its header names to the declared types of table ``name``.
