@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.text import words
+from emporium.functions.text import NON_LETTERS
 
 
 def review_term_counts(reviews: DataFrame) -> DataFrame:
     """Per (score, word): total appearances and number of reviews containing the word.
 
+    Words are the maximal runs of Unicode letters, each lower-cased.
+
     Words are counted per review first, so the second aggregation sees one
     row per (review, word); both aggregations combine partially before
     their shuffles, which keeps very common words cheap.
     """
-    per_review = (reviews
-                  .select("review_id", "order_id", "review_score",
-                          F.explode(words("review_comment_message")).alias("word"))
+    pieces = (reviews
+              .where(F.col("review_comment_message") != "")
+              .select("review_id", "order_id", "review_score",
+                      F.explode(F.split("review_comment_message", NON_LETTERS)).alias("_piece"))
+              .where(F.col("_piece") != ""))
+    per_review = (pieces.select("review_id", "order_id", "review_score",
+                                F.lower("_piece").alias("word"))
                   .groupBy("review_score", "word", "review_id", "order_id")
                   .agg(F.count(F.lit(1)).alias("_n")))
     return (per_review.groupBy("review_score", "word")
