@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
 def _ordering_struct(columns: Sequence[str]) -> Column:
@@ -44,11 +45,17 @@ def first_per_key_min(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def read_stream_folder(spark: SparkSession, landing: str, schema: str,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``landing``, oldest first, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    """Parquet files arriving in ``landing``, oldest first, with a declared schema.
+
+    Only the declared columns are kept: folders named ``key=value`` below
+    ``landing`` would otherwise add a column, and rows repeated in two
+    folders would no longer be equal.
+    """
+    declared = StructType.fromDDL(schema)
+    reader = spark.readStream.schema(declared).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(landing)
+    return reader.parquet(landing).select(*declared.fieldNames())
 
 
 def start_upsert(stream: DataFrame, keys: Sequence[str], table: str, checkpoint: str,

@@ -13,18 +13,24 @@ from emporium.streaming import jobs
 from tests.conftest import data_dir, rows_of_spark
 
 
-def land(df, landing, parts):
-    """Write ``df`` as ``parts`` files, one job each, so that they land in order."""
+def land(df, landing, parts, repeats=0):
+    """Write ``df`` as ``parts`` files, one job each, so that they land in order.
+
+    With ``repeats``, a last file repeats that many rows of the earlier ones,
+    so that copies of a row arrive in different batches.
+    """
     chunked = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
     for i in range(parts):
         (chunked.where(F.col("_part") == i).drop("_part").coalesce(1)
          .write.parquet(f"{landing}/part={i:03d}"))
+    if repeats:
+        df.limit(repeats).coalesce(1).write.parquet(f"{landing}/part={parts:03d}")
 
 
 def test_orders_upsert_survives_a_restart(spark, tmp_path):
     m = Marketplace(spark, data_dir("odd"))
     raw = m.raw("market_orders")
-    land(raw, f"{tmp_path}/landing", 5)
+    land(raw, f"{tmp_path}/landing", 5, repeats=50)
     table, checkpoint = f"{tmp_path}/table", f"{tmp_path}/checkpoint"
     query = jobs.start_orders_upsert(spark, f"{tmp_path}/landing", table, checkpoint,
                                      files_per_batch=1, available_now=False)
@@ -40,7 +46,7 @@ def test_orders_upsert_survives_a_restart(spark, tmp_path):
 def test_reviews_upsert(spark, tmp_path):
     m = Marketplace(spark, data_dir("odd"))
     raw = m.raw("order_reviews")
-    land(raw, f"{tmp_path}/landing", 3)
+    land(raw, f"{tmp_path}/landing", 3, repeats=50)
     jobs.start_reviews_upsert(spark, f"{tmp_path}/landing", f"{tmp_path}/table",
                               f"{tmp_path}/checkpoint", files_per_batch=1)
     assert Counter(rows_of_spark(jobs.read_reviews(spark, f"{tmp_path}/table"))) == \
@@ -50,7 +56,7 @@ def test_reviews_upsert(spark, tmp_path):
 def test_payment_mix_counts_repeats_across_batches_once(spark, tmp_path):
     m = Marketplace(spark, data_dir("odd"))
     raw = m.raw("order_payments")
-    land(raw.unionAll(raw.limit(50)), f"{tmp_path}/landing", 3)
+    land(raw, f"{tmp_path}/landing", 3, repeats=50)
     jobs.start_payment_mix(spark, f"{tmp_path}/landing", f"{tmp_path}/table",
                            f"{tmp_path}/checkpoint", files_per_batch=1)
     assert rows_of_spark(jobs.read_payment_mix(spark, f"{tmp_path}/table")) == \
@@ -59,7 +65,7 @@ def test_payment_mix_counts_repeats_across_batches_once(spark, tmp_path):
 
 def test_item_revenue_stream(spark, tmp_path):
     m = Marketplace(spark, data_dir("odd"))
-    land(m.raw("order_items"), f"{tmp_path}/landing", 4)
+    land(m.raw("order_items"), f"{tmp_path}/landing", 4, repeats=50)
     m.orders.write.parquet(f"{tmp_path}/orders")
     jobs.start_item_revenue_monthly(spark, f"{tmp_path}/landing",
                                     spark.read.parquet(f"{tmp_path}/orders"),
