@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str | None:
-    """The local file path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):] if not uri.startswith("file://") else uri[len("file://"):]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)

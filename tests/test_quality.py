@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from emporium.operators import quality
 from emporium.plans import quality as quality_plans
 from emporium.plans.inputs import Marketplace
@@ -99,4 +97,3 @@ def test_value_domain_keeps_spacing(spark):
     df = spark.createDataFrame([("4",), (" 4 ",), ("4",), (None,)], "review_score string")
     out = dict(tuple(r) for r in quality.dq_value_domain(df).collect())
     assert out == {"4": 2, " 4 ": 1, None: 1}
-    assert F is not None
