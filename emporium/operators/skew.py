@@ -40,8 +40,16 @@ def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET,
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df``, the statistic its own broadcast rule compares."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Catalyst's size estimate of ``df``, the statistic its own broadcast rule compares.
+
+    Where the estimate cannot be read (a remote Spark Connect session), the
+    size counts as unknown and the caller takes the salted join, which is
+    correct at any size.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:
+        return -1
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -68,8 +76,8 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    limit = broadcast_limit(dim)
-    if 0 <= estimated_bytes(dim) <= limit:
+    size = estimated_bytes(dim)
+    if 0 <= size <= broadcast_limit(dim):
         # Small enough to send whole to every task: the fact is not shuffled,
         # so a hot key cannot overload one task.
         return fact.join(F.broadcast(dim), key, how)
