@@ -22,15 +22,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several buckets.
+# A key with more rows than this is spread over several buckets; a session
+# can set its own value with the setting named below.
 ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET_SETTING = "emporium.skew.rowsPerBucket"
 # Upper bound on the buckets of one key (and on copies of its dimension rows).
 MAX_BUCKETS = 512
 
 
-def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+def _rows_per_bucket(df: DataFrame, given: int | None) -> int:
+    if given is not None:
+        return given
+    return int(df.sparkSession.conf.get(ROWS_PER_BUCKET_SETTING, str(ROWS_PER_BUCKET)))
+
+
+def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int | None = None,
              max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """(key, _buckets) for every key of ``fact`` holding more than ``rows_per_bucket`` rows."""
+    rows_per_bucket = _rows_per_bucket(fact, rows_per_bucket)
     buckets = F.least(F.lit(max_buckets),
                       F.ceil(F.col("_rows") / F.lit(rows_per_bucket)).cast("int"))
     return (fact.where(F.col(key).isNotNull())
@@ -65,7 +74,7 @@ def broadcast_limit(df: DataFrame) -> int:
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                hot: DataFrame | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+                hot: DataFrame | None = None, rows_per_bucket: int | None = None,
                 max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """``fact.join(dim, key, how)`` (inner or left) with hot keys spread over buckets.
 

@@ -80,3 +80,27 @@ def test_dimension_of_unknown_size_is_salted(spark, tables):
     fact, dim = tables
     plan = salted_join(fact, dim, "seller_id")._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan
+
+
+SALTED_REPORTS = ["items_base", "mart_geo", "mart_delivery", "top_sellers", "top_categories",
+                  "score_by_category", "state_scorecard", "revenue_by_seller_state"]
+
+
+@pytest.mark.parametrize("name", SALTED_REPORTS)
+def test_reports_with_salted_hot_keys_match_reference_sql(spark, name):
+    from emporium.plans import indicators, marts
+    from emporium.plans.reference_sql import REFERENCE_SQL
+    from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+
+    source = data_dir("sf0.01")
+    report = getattr(marts, name, None) or getattr(indicators, name)
+    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1",
+                            "emporium.skew.rowsPerBucket": "40"}):
+        df = report(spark, source)
+        assert "_bucket" in df._jdf.queryExecution().executedPlan().toString()
+        actual = rows_of_spark(df)
+    con = duck(source)
+    expected = rows_of_duck(con, REFERENCE_SQL[name])
+    con.close()
+    assert_same_rows(actual, expected, ordered=name.startswith("top") or "revenue_by" in name
+                     or name == "score_by_category")
