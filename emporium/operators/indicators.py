@@ -304,3 +304,10 @@ def seller_lead_time_ranking(delivery: DataFrame, limit: int = TOP,
     return (per_seller.orderBy(F.col("delai_moyen_jours").desc_nulls_last(),
                                F.col("seller_id").asc_nulls_last())
             .limit(limit))
+
+
+def state_trade_flows(sales: DataFrame) -> DataFrame:
+    """Item rows and revenue per (seller state, customer state) pair: who sells to whom."""
+    return (sales.groupBy("seller_state", "customer_state")
+            .agg(F.count(F.lit(1)).alias("item_rows"),
+                 half_up(exact_sum("price"), 2).alias("ca")))

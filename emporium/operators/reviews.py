@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions.measures import percent
 from emporium.functions.text import NON_LETTERS
 
 
@@ -28,3 +29,30 @@ def review_term_counts(reviews: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("_n")))
     return (per_review.groupBy("review_score", "word")
             .agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("reviews")))
+
+
+TWO_DAYS_SECONDS = 2 * 24 * 3600
+
+
+def review_answer_delay(reviews: DataFrame) -> DataFrame:
+    """Per review score: how soon reviews are answered after they are created.
+
+    ``answered`` counts reviews with an answer time; ``mean_answer_days`` is
+    their mean creation-to-answer time in days (unrounded);
+    ``within_2_days_pct`` the share answered within two days, not before
+    creation (2 decimals); ``answered_before_creation`` the impossible ones.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col("review_creation_date"),
+                               F.col("review_answer_timestamp"))
+    timed = reviews.select("review_score", seconds.alias("_seconds"))
+    answered = F.col("_seconds").isNotNull()
+    return (timed.groupBy("review_score")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_if(answered).alias("answered"),
+                 (F.avg("_seconds") / F.lit(86400.0)).alias("mean_answer_days"),
+                 F.count_if(F.col("_seconds").between(0, TWO_DAYS_SECONDS)).alias("_quick"),
+                 F.count_if(F.col("_seconds") < 0).alias("answered_before_creation"))
+            .select("review_score", "reviews", "answered", "mean_answer_days",
+                    percent(F.col("_quick"), F.col("answered"), 2).alias("within_2_days_pct"),
+                    "answered_before_creation")
+            .orderBy("review_score"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import exploration
+from emporium.operators import exploration, geography
 from emporium.operators import indicators as ind
 from emporium.plans.inputs import Marketplace
 
@@ -180,3 +180,14 @@ def repeat_buyer_share_monthly(spark: SparkSession, source: str) -> DataFrame:
     """Buying persons per month and the share who had bought before."""
     m = Marketplace(spark, source)
     return exploration.repeat_buyer_share_monthly(m.orders, m.customers)
+
+
+def state_trade_flows(spark: SparkSession, source: str) -> DataFrame:
+    """Item rows and revenue per seller state and customer state."""
+    return ind.state_trade_flows(Marketplace(spark, source).sales)
+
+
+def delivery_distance_bands(spark: SparkSession, source: str) -> DataFrame:
+    """Delivered order-seller rows, distance and lead time per seller-to-customer distance band."""
+    m = Marketplace(spark, source)
+    return geography.delivery_distance_bands(m.items_base, m.raw("geolocation"))

@@ -553,6 +553,50 @@ FROM (SELECT CAST(date_trunc('month', b.order_purchase_timestamp) AS DATE) AS mo
 GROUP BY mois""")
 
 
+STATE_TRADE_FLOWS = _with(f"""
+SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS item_rows,
+       {_money('price')} AS ca
+FROM mart_sales GROUP BY 1, 2""", marts=True)
+REVIEW_ANSWER_DELAY = _with(f"""
+SELECT review_score, CAST(count(*) AS BIGINT) AS reviews, CAST(count(s) AS BIGINT) AS answered,
+       avg(s) / 86400.0 AS mean_answer_days,
+       {_half_up('100 * count(*) FILTER (WHERE s BETWEEN 0 AND 172800)', 'count(s)', 2)}
+         AS within_2_days_pct,
+       CAST(count(*) FILTER (WHERE s < 0) AS BIGINT) AS answered_before_creation
+FROM (SELECT review_score,
+             date_diff('second', review_creation_date, review_answer_timestamp) AS s
+      FROM silver_reviews)
+GROUP BY 1""")
+DELIVERY_DISTANCE_BANDS = _with(f"""
+SELECT band AS distance_band, CAST(count(*) AS BIGINT) AS delivered_rows,
+       avg(km) AS mean_distance_km, {_half_up('sum(days)', 'count(days)', 1)} AS delai_moyen_jours
+FROM (SELECT CASE WHEN km >= 0 AND km < 100 THEN '0-100 km'
+                  WHEN km >= 100 AND km < 500 THEN '100-500 km'
+                  WHEN km >= 500 AND km < 1000 THEN '500-1000 km'
+                  WHEN km >= 1000 THEN '1000+ km' END AS band, km, days
+      FROM (SELECT 2 * 6371.0 * asin(sqrt(
+                     pow(sin(radians(c.lat - s.lat) / 2), 2)
+                     + cos(radians(s.lat)) * cos(radians(c.lat))
+                       * pow(sin(radians(c.lng - s.lng) / 2), 2))) AS km,
+                   date_diff('day', CAST(r.order_purchase_timestamp AS DATE),
+                             CAST(r.order_delivered_customer_date AS DATE)) AS days
+            FROM (SELECT DISTINCT order_id, seller_id, seller_zip_code_prefix,
+                         customer_zip_code_prefix, order_purchase_timestamp,
+                         order_delivered_customer_date
+                  FROM items_base
+                  WHERE order_delivered_customer_date IS NOT NULL
+                    AND order_purchase_timestamp IS NOT NULL) r
+            LEFT JOIN (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat,
+                              avg(geolocation_lng) AS lng
+                       FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL
+                       GROUP BY 1) s ON r.seller_zip_code_prefix = s.zip
+            LEFT JOIN (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat,
+                              avg(geolocation_lng) AS lng
+                       FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL
+                       GROUP BY 1) c ON r.customer_zip_code_prefix = c.zip))
+GROUP BY band""", marts=True)
+
+
 # Statement of each report, by report name.
 REFERENCE_SQL: dict[str, str] = {
     name.lower(): value for name, value in dict(globals()).items()
