@@ -49,6 +49,10 @@ GEO_COLUMNS = (
 )
 
 
+# Size under which a lookup table (category names) is broadcast to every task.
+LOOKUP_BROADCAST_BYTES = 64 << 20
+
+
 def items_base(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame,
                customers: DataFrame, translation: DataFrame) -> DataFrame:
     """Each silver item with its order, product, seller, customer and English category.
@@ -71,10 +75,14 @@ def items_base(items: DataFrame, orders: DataFrame, products: DataFrame, sellers
     # seller count does not recompute the product join.
     with_product = salted_join(items, products, "product_id", "inner",
                                hot=hot_keys(items, "product_id"))
-    return (salted_join(with_product, sellers, "seller_id", "inner",
-                        hot=hot_keys(items, "seller_id"))
-            .join(orders_with_customer, "order_id", "inner")
-            .join(translation, "product_category_name", "left")
+    with_order = (salted_join(with_product, sellers, "seller_id", "inner",
+                              hot=hot_keys(items, "seller_id"))
+                  .join(orders_with_customer, "order_id", "inner"))
+    # The translation is a lookup of bounded size: broadcast it under a fixed
+    # cap whatever the session's threshold, else salt its popular categories.
+    return (salted_join(with_order, translation, "product_category_name", "left",
+                        hot=hot_keys(products, "product_category_name"),
+                        broadcast_bytes=LOOKUP_BROADCAST_BYTES)
             .select(*ITEMS_BASE_COLUMNS))
 
 

@@ -75,18 +75,22 @@ def broadcast_limit(df: DataFrame) -> int:
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                 hot: DataFrame | None = None, rows_per_bucket: int | None = None,
-                max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                max_buckets: int = MAX_BUCKETS,
+                broadcast_bytes: int | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` (inner or left) with hot keys spread over buckets.
 
     The result has the rows and columns of the plain join whatever keys are
     salted, so ``hot`` may be computed from a cheaper source than ``fact``
     (such as the table ``fact`` was joined from); by default it is counted
-    from ``fact``.
+    from ``fact``. ``broadcast_bytes`` replaces the session's broadcast
+    threshold as the size below which ``dim`` is broadcast, for lookup
+    tables whose size is bounded whatever the data.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     size = estimated_bytes(dim)
-    if 0 <= size <= broadcast_limit(dim):
+    limit = broadcast_bytes if broadcast_bytes is not None else broadcast_limit(dim)
+    if 0 <= size <= limit:
         # Small enough to send whole to every task: the fact is not shuffled,
         # so a hot key cannot overload one task.
         return fact.join(F.broadcast(dim), key, how)
