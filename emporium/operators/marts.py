@@ -150,9 +150,20 @@ def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def products_with_sales(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Every silver product with the price of each sold item; unsold products once."""
-    return (products.select("product_id", "product_category_name")
-            .join(items.select("product_id", "price"), "product_id", "left"))
+    """Every silver product with the price of each sold item; unsold products once.
+
+    Built as sold items joined to their product (a salted join, since one
+    product can hold many items) plus the products no item names, found
+    against the distinct sold product ids.
+    """
+    catalogue = products.select("product_id", "product_category_name")
+    sold = (salted_join(items.select("product_id", "price"), catalogue, "product_id", "inner",
+                        hot=hot_keys(items, "product_id"))
+            .select("product_id", "product_category_name", "price"))
+    unsold = (catalogue.join(items.select("product_id").distinct(), "product_id", "left_anti")
+              .select("product_id", "product_category_name",
+                      F.lit(None).cast("double").alias("price")))
+    return sold.unionByName(unsold)
 
 
 def orders_with_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def test_dimension_of_unknown_size_is_salted(spark, tables):
 
 
 SALTED_REPORTS = ["items_base", "mart_geo", "mart_delivery", "top_sellers", "top_categories",
-                  "score_by_category", "state_scorecard", "revenue_by_seller_state"]
+                  "score_by_category", "state_scorecard", "revenue_by_seller_state",
+                  "products_with_sales", "delivery_distance_bands"]
 
 
 @pytest.mark.parametrize("name", SALTED_REPORTS)
