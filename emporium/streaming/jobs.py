@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from emporium.functions.measures import exact_sum, half_up, month_text
 from emporium.operators import cleaning
-from emporium.streaming.upsert import read_stream_folder, read_upserted, start_upsert
+from emporium.streaming.upsert import read_stream_folder, read_table, read_upserted, start_upsert
 from emporium.tables import RAW_SCHEMAS, raw_schema
 
 ORDER_KEYS = ["order_id"]
@@ -46,7 +47,7 @@ def start_orders_upsert(spark: SparkSession, landing: str, table: str, checkpoin
 
 def read_orders(spark: SparkSession, table: str) -> DataFrame:
     """Current silver orders of an order upsert table."""
-    return read_upserted(spark, table, ORDER_KEYS, raw_schema("market_orders").fieldNames(),
+    return read_upserted(spark, table, ORDER_KEYS, raw_schema("market_orders"),
                          cleaning.order_rules)
 
 
@@ -61,7 +62,7 @@ def start_reviews_upsert(spark: SparkSession, landing: str, table: str, checkpoi
 
 def read_reviews(spark: SparkSession, table: str) -> DataFrame:
     """Current silver reviews of a review upsert table."""
-    return read_upserted(spark, table, REVIEW_KEYS, raw_schema("order_reviews").fieldNames(),
+    return read_upserted(spark, table, REVIEW_KEYS, raw_schema("order_reviews"),
                          cleaning.review_rules)
 
 
@@ -96,7 +97,9 @@ def start_payment_mix(spark: SparkSession, landing: str, table: str, checkpoint:
 
 def read_payment_mix(spark: SparkSession, table: str) -> DataFrame:
     """The payment mix kept by :func:`start_payment_mix`, values rounded to 2 decimals."""
-    return (spark.read.parquet(table)
+    kept = read_table(spark, table, StructType.fromDDL(
+        "payment_type string, nb_commandes bigint, value_exact decimal(30,8)"))
+    return (kept
             .select("payment_type", "nb_commandes",
                     half_up(F.col("value_exact"), 2).alias("montant_total"))
             .orderBy(F.col("nb_commandes").desc(), F.col("payment_type").asc_nulls_last()))
@@ -127,6 +130,8 @@ def start_item_revenue_monthly(spark: SparkSession, landing: str, orders: DataFr
 
 def read_item_revenue_monthly(spark: SparkSession, table: str) -> DataFrame:
     """Monthly item revenue kept by :func:`start_item_revenue_monthly`, unrounded."""
-    return (spark.read.parquet(table)
+    kept = read_table(spark, table, StructType.fromDDL(
+        "month string, revenue_exact decimal(30,8)"))
+    return (kept
             .select("month", F.col("revenue_exact").cast("double").alias("CA_mensuel"))
             .orderBy(F.col("month").asc_nulls_first()))

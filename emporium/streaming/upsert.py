@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -89,8 +90,17 @@ def _all_not_null(keys: Sequence[str]) -> Column:
     return condition
 
 
-def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], columns: Sequence[str],
+def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows stored under ``table`` with the given schema; none if nothing was stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType,
                   clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The current rows of an upserted table: the survivor per key, cleaned."""
-    stored = spark.read.parquet(table).select(*columns)
+    columns = schema.fieldNames()
+    stored = read_table(spark, table, schema)
     return clean(first_per_key_min(stored, keys).select(*columns))

@@ -73,3 +73,10 @@ def test_item_revenue_stream(spark, tmp_path):
                                     files_per_batch=1)
     assert rows_of_spark(jobs.read_item_revenue_monthly(spark, f"{tmp_path}/table")) == \
         rows_of_spark(exploration.item_revenue_monthly(m.items, m.orders))
+
+
+def test_tables_read_empty_before_any_batch(spark, tmp_path):
+    assert jobs.read_orders(spark, f"{tmp_path}/nothing").count() == 0
+    assert jobs.read_payment_mix(spark, f"{tmp_path}/nothing").count() == 0
+    assert jobs.read_item_revenue_monthly(spark, f"{tmp_path}/nothing").columns == [
+        "month", "CA_mensuel"]
