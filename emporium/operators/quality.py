@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,10 +67,7 @@ def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataF
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
+    return reduce(DataFrame.unionByName, frames)
 
 
 def dq_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +31,8 @@ MART_LAYERS = {"items_base": "silver", "mart_sales": "gold", "mart_delivery": "g
                "mart_payments": "gold", "mart_geo": "gold"}
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 # Independent writes of one layer submitted at once, as concurrent Spark jobs.

@@ -10,6 +10,7 @@ export should be split into many files for parallel reading.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,4 @@ def ingest_report(spark: SparkSession, exports: Mapping[str, str],
         counted = read.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         mismatch = multiset_mismatch(_empty_as_null(read), _empty_as_null(original))
         frames.append(counted.join(mismatch.withColumn("table_name", F.lit(name)), "table_name"))
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result.select("table_name", "row_count", F.col("mismatched_rows").cast("long"))
+    return reduce(DataFrame.unionByName, frames).select("table_name", "row_count", F.col("mismatched_rows").cast("long"))
