@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans.pipeline import full_refresh
+from emporium.plans.layers import full_refresh
 from emporium.session import build_session
 from emporium.sources.csv import read_csv_table
 from emporium.sources.lake import Lake
@@ -26,7 +26,7 @@ from emporium.sources.raw import read_raw_tables
 from emporium.tables import RAW_TABLES
 
 
-REPORT_MODULES = ("silver", "marts", "indicators", "quality", "approximate", "reviews", "pipeline")
+REPORT_MODULES = ("silver", "marts", "indicators", "quality", "approximate", "reviews", "layers")
 
 
 def find_report(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -132,7 +132,7 @@ def write_kpis(lake: Lake) -> DataFrame:
               "delivery": lake.read("gold", "mart_delivery"),
               "payments": lake.read("gold", "mart_payments")}
     names = list(indicators.KPI_INPUTS)
-    counts = _all([partial(lake.write, indicators.kpi(name, stored).coalesce(1), "gold", name)
+    counts = _all([partial(lake.write, indicators.kpi(name, stored), "gold", name)
                    for name in names])
     rows = list(zip(names, counts))
     return _report(lake.spark, rows, "kpi_name string, row_count bigint")

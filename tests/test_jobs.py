@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from emporium.operators import indicators
-from emporium.plans import pipeline
+from emporium.plans import layers
 from emporium.plans.inputs import Marketplace
 from emporium.sources.lake import Lake
 from emporium.sources.raw import read_raw_tables
@@ -19,7 +19,7 @@ def run(spark, tmp_path_factory):
     source = data_dir("odd")
     lake = Lake(spark, str(tmp_path_factory.mktemp("lake")))
     first = sorted(tuple(r) for r in
-                   pipeline.full_refresh(lake, read_raw_tables(spark, source)).collect())
+                   layers.full_refresh(lake, read_raw_tables(spark, source)).collect())
     return source, lake, first
 
 
@@ -53,13 +53,13 @@ def test_quality_report_is_stored(run):
 def test_rerun_after_a_partial_run_gives_the_same_output(spark, run):
     source, lake, first = run
     raw = read_raw_tables(spark, source)
-    pipeline.write_bronze(lake, raw)  # a run stopped after its first layer
-    again = sorted(tuple(r) for r in pipeline.full_refresh(lake, raw).collect())
+    layers.write_bronze(lake, raw)  # a run stopped after its first layer
+    again = sorted(tuple(r) for r in layers.full_refresh(lake, raw).collect())
     assert again == first
 
 
 def test_load_report(spark):
     out = {r.table_name: (r.row_count, r.column_count) for r in
-           pipeline.load_report(read_raw_tables(spark, data_dir("sf0.001"))).collect()}
+           layers.load_report(read_raw_tables(spark, data_dir("sf0.001"))).collect()}
     assert out["category_translation"] == (74, 2)
     assert out["market_orders"][1] == 8
