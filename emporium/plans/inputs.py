@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import cleaning, marts
+from emporium.sources.lake import Lake
 from emporium.sources.raw import read_raw
 from emporium.tables import RAW_TABLES
 
@@ -103,3 +104,75 @@ class Marketplace:
     def marts(self) -> dict[str, DataFrame]:
         """The marts the indicators read, by role."""
         return {"sales": self.sales, "delivery": self.delivery, "payments": self.payments_mart}
+
+
+class StoredMarketplace(Marketplace):
+    """The same tables read from a lake written by the layered job.
+
+    Raw tables come from bronze, cleaned tables from silver and the marts from
+    gold, so reports built on it start from Parquet instead of recomputing
+    the cleaning and the joins.
+    """
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake.spark, lake.root)
+        self.lake = lake
+
+    def raw(self, name: str) -> DataFrame:
+        return self.lake.read("bronze", name)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.lake.read("silver", "orders")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.lake.read("silver", "customers")
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self.lake.read("silver", "order_items")
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return self.lake.read("silver", "payments")
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return self.lake.read("silver", "reviews")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.lake.read("silver", "products")
+
+    @cached_property
+    def sellers(self) -> DataFrame:
+        return self.lake.read("silver", "sellers")
+
+    @cached_property
+    def geolocation(self) -> DataFrame:
+        return self.lake.read("silver", "geolocation")
+
+    @cached_property
+    def translation(self) -> DataFrame:
+        return self.lake.read("silver", "product_category_translation")
+
+    @cached_property
+    def items_base(self) -> DataFrame:
+        return self.lake.read("silver", "items_base")
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return self.lake.read("gold", "mart_sales")
+
+    @cached_property
+    def delivery(self) -> DataFrame:
+        return self.lake.read("gold", "mart_delivery")
+
+    @cached_property
+    def payments_mart(self) -> DataFrame:
+        return self.lake.read("gold", "mart_payments")
+
+    @cached_property
+    def geo(self) -> DataFrame:
+        return self.lake.read("gold", "mart_geo")

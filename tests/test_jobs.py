@@ -63,3 +63,14 @@ def test_load_report(spark):
            layers.load_report(read_raw_tables(spark, data_dir("sf0.001"))).collect()}
     assert out["category_translation"] == (74, 2)
     assert out["market_orders"][1] == 8
+
+
+def test_stored_marketplace_gives_the_same_reports(spark, run):
+    from emporium.operators import indicators as ind
+    from emporium.plans.inputs import StoredMarketplace
+
+    source, lake, _ = run
+    stored, lazy = StoredMarketplace(lake), Marketplace(spark, source)
+    assert rows_of_spark(ind.state_scorecard(stored.sales, stored.delivery).orderBy("customer_state")) \
+        == rows_of_spark(ind.state_scorecard(lazy.sales, lazy.delivery).orderBy("customer_state"))
+    assert Counter(rows_of_spark(stored.orders)) == Counter(rows_of_spark(lazy.orders))
