@@ -158,6 +158,9 @@ def dq_value_domain(reviews: DataFrame, column: str = "review_score") -> DataFra
     return reviews.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+# Silver tables the silver report checks.
+CHECKED_TABLES = ("orders", "customers", "order_items", "payments", "reviews", "products")
+
 # Key columns whose repeats the silver report counts.
 SILVER_KEYS = {"orders": "order_id", "customers": "customer_id", "products": "product_id"}
 
@@ -180,7 +183,7 @@ def quality_report(silver: Mapping[str, DataFrame]) -> DataFrame:
                           F.count_if((F.col("review_score") < 1) | (F.col("review_score") > 5)))],
     }
     frames = []
-    for name in ("orders", "customers", "order_items", "payments", "reviews", "products"):
+    for name in CHECKED_TABLES:
         df = silver[name]
         checks = null_checks(df) + extra.get(name, [])
         if name in SILVER_KEYS:

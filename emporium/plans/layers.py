@@ -88,9 +88,10 @@ def write_silver(lake: Lake, raw: Mapping[str, DataFrame],
     return _report(lake.spark, rows, "table_name string, raw_rows bigint, silver_rows bigint")
 
 
-def stored_silver(lake: Lake) -> dict[str, DataFrame]:
-    """The silver tables as stored, under their silver names."""
-    return {silver_name: lake.read("silver", silver_name) for silver_name in SILVER_NAMES.values()}
+def stored_silver(lake: Lake, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """The silver tables as stored (all, or those in ``names``), under their silver names."""
+    wanted = list(names) if names is not None else list(SILVER_NAMES.values())
+    return {silver_name: lake.read("silver", silver_name) for silver_name in wanted}
 
 
 def write_quality_report(lake: Lake) -> int | None:
