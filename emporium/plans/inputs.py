@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import cleaning, marts
+from emporium.session import shared_dir
 from emporium.sources.lake import Lake
 from emporium.sources.raw import read_raw
 from emporium.tables import RAW_TABLES
@@ -105,6 +106,28 @@ class Marketplace:
         """The marts the indicators read, by role."""
         return {"sales": self.sales, "delivery": self.delivery, "payments": self.payments_mart}
 
+    def checkpoint_marts(self) -> Marketplace:
+        """Compute the silver tables and marts once and cut their lineage.
+
+        Each is written by ``DataFrame.checkpoint`` to the session's shared
+        checkpoint folder; reports run afterwards on this instance read those
+        files instead of recomputing the cleaning and the joins, and a lost
+        executor costs a re-read, not a recomputation.
+        """
+        context = self.spark.sparkContext
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(shared_dir(self.spark))
+        for name in ("orders", "customers", "items", "payments", "reviews", "products",
+                     "sellers", "geolocation", "translation"):
+            setattr(self, name, getattr(self, name).checkpoint(eager=True))
+        # The marts are built from the checkpointed silver tables.
+        for name in ("items_base", "sales", "delivery", "payments_mart", "geo"):
+            self.__dict__.pop(name, None)
+        self.items_base = self.items_base.checkpoint(eager=True)
+        for name in ("sales", "delivery", "payments_mart"):
+            setattr(self, name, getattr(self, name).checkpoint(eager=True))
+        return self
+
 
 class StoredMarketplace(Marketplace):
     """The same tables read from a lake written by the layered job.

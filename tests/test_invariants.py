@@ -55,3 +55,12 @@ def test_results_survive_repartitioning(m):
         assert report(sales.repartition(7)).collect() == report(sales).collect()
     assert ind.late_rate(delivery.repartition(5, "customer_state")).collect() == \
         ind.late_rate(delivery).collect()
+
+
+def test_checkpointed_marts_give_the_same_reports(spark):
+    lazy = Marketplace(spark, data_dir("sf0.001"))
+    cut = Marketplace(spark, data_dir("sf0.001")).checkpoint_marts()
+    assert "Scan ExistingRDD" in cut.sales._jdf.queryExecution().executedPlan().toString()
+    assert ind.state_scorecard(cut.sales, cut.delivery).orderBy("customer_state").collect() == \
+        ind.state_scorecard(lazy.sales, lazy.delivery).orderBy("customer_state").collect()
+    assert ind.payment_mix(cut.payments_mart).collect() == ind.payment_mix(lazy.payments_mart).collect()
