@@ -61,10 +61,11 @@ def items_base(items: DataFrame, orders: DataFrame, products: DataFrame, sellers
     join, so an untranslated category keeps its item once with a null name and
     a category with two names gives two rows.
 
-    The order-side join (orders with their customers) comes last, so the result
-    is hash-partitioned by order_id whenever it is shuffled; the delivery mart
-    and per-order aggregates downstream reuse that partitioning instead of
-    shuffling the item rows again. The product and seller joins are skew
+    The order-side join (orders with their customers) is the last shuffled
+    join, and the category lookup after it is broadcast, so the result is
+    hash-partitioned by order_id; the delivery mart and per-order aggregates
+    downstream reuse that partitioning instead of shuffling the item rows
+    again. The product and seller joins are skew
     prone (one seller can hold a large share of the items), so they are
     salted joins: a product or seller with very many items is spread over
     several tasks. Small dimensions are still broadcast when Spark measures
