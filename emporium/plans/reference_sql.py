@@ -597,6 +597,59 @@ FROM (SELECT CASE WHEN km >= 0 AND km < 100 THEN '0-100 km'
 GROUP BY band""", marts=True)
 
 
+def _count_of(name: str, statement: str, label_columns: str) -> str:
+    """One row of labels and the row count of ``statement``."""
+    return f"SELECT {label_columns}, CAST(count(*) AS BIGINT) AS row_count FROM ({statement}) AS {name}"
+
+
+_RAW_TABLES = list(RAW_SCHEMAS)
+_SILVER_OF = {"market_orders": ("orders", "silver_orders"),
+              "customers": ("customers", "silver_customers"),
+              "order_items": ("order_items", "silver_items"),
+              "order_payments": ("payments", "silver_payments"),
+              "order_reviews": ("reviews", "silver_reviews"),
+              "products": ("products", "silver_products"),
+              "sellers": ("sellers", "silver_sellers"),
+              "geolocation": ("geolocation", "silver_geolocation"),
+              "category_translation": ("product_category_translation", "silver_category")}
+
+BRONZE_COPY = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM {t}"
+    for t in _RAW_TABLES)
+
+SILVER_BUILD = _with("\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT CAST(count(*) AS BIGINT) FROM {raw}) AS raw_rows, "
+    f"CAST(count(*) AS BIGINT) AS silver_rows FROM {view}"
+    for raw, (name, view) in _SILVER_OF.items()))
+
+_MART_QUERIES = {"items_base": ("silver", ITEMS_BASE), "mart_sales": ("gold", MART_SALES),
+                 "mart_delivery": ("gold", MART_DELIVERY),
+                 "mart_payments": ("gold", MART_PAYMENTS), "mart_geo": ("gold", MART_GEO)}
+
+MARTS_BUILD = "\nUNION ALL\n".join(
+    _count_of(name, statement, f"'{name}' AS mart_name, '{layer}' AS layer")
+    for name, (layer, statement) in _MART_QUERIES.items())
+
+_KPI_QUERIES = {
+    "revenue_total": REVENUE_TOTAL, "revenue_monthly": REVENUE_MONTHLY,
+    "average_basket": AVERAGE_BASKET, "top_categories": TOP_CATEGORIES,
+    "top_sellers": TOP_SELLERS, "lead_time_mean": LEAD_TIME_MEAN, "late_rate": LATE_RATE,
+    "review_score_mean": REVIEW_SCORE_MEAN, "score_by_lateness": SCORE_BY_LATENESS,
+    "payment_mix": PAYMENT_MIX, "revenue_by_state": REVENUE_BY_STATE,
+    "status_counts": STATUS_COUNTS, "score_by_category": SCORE_BY_CATEGORY,
+    "lead_time_by_state": LEAD_TIME_BY_STATE, "revenue_by_seller_state": REVENUE_BY_SELLER_STATE,
+}
+
+KPI_TABLES_BUILD = "\nUNION ALL\n".join(
+    _count_of(name, statement, f"'{name}' AS kpi_name") for name, statement in _KPI_QUERIES.items())
+
+FULL_REFRESH_RUN = "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, table_name, rows_written AS row_count FROM ({BRONZE_COPY})"]
+    + [f"SELECT 'silver', table_name, silver_rows FROM ({SILVER_BUILD})"]
+    + [f"SELECT layer, mart_name, row_count FROM ({MARTS_BUILD})"]
+    + [f"SELECT 'gold', kpi_name, row_count FROM ({KPI_TABLES_BUILD})"])
+
+
 # Statement of each report, by report name.
 REFERENCE_SQL: dict[str, str] = {
     name.lower(): value for name, value in dict(globals()).items()
