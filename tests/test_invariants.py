@@ -64,3 +64,27 @@ def test_checkpointed_marts_give_the_same_reports(spark):
     assert ind.state_scorecard(cut.sales, cut.delivery).orderBy("customer_state").collect() == \
         ind.state_scorecard(lazy.sales, lazy.delivery).orderBy("customer_state").collect()
     assert ind.payment_mix(cut.payments_mart).collect() == ind.payment_mix(lazy.payments_mart).collect()
+
+
+ZONE_SENSITIVE = ["revenue_monthly", "lead_time_mean", "late_rate", "item_revenue_monthly",
+                  "clean_orders", "review_answer_delay", "approx_distinct_buyers_monthly"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, name):
+    from emporium.plans import approximate, indicators, reviews, silver
+
+    report = next(getattr(m, name) for m in (indicators, silver, reviews, approximate)
+                  if hasattr(m, name))
+    source = data_dir("sf0.01")
+    baseline = sorted(map(tuple, report(spark, source).collect()), key=repr)
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    old_ansi = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        shifted = sorted(map(tuple, report(spark, source).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+        spark.conf.set("spark.sql.ansi.enabled", old_ansi)
+    assert shifted == baseline
