@@ -80,3 +80,18 @@ def test_tables_read_empty_before_any_batch(spark, tmp_path):
     assert jobs.read_payment_mix(spark, f"{tmp_path}/nothing").count() == 0
     assert jobs.read_item_revenue_monthly(spark, f"{tmp_path}/nothing").columns == [
         "month", "CA_mensuel"]
+
+
+def test_payment_mix_survives_a_restart(spark, tmp_path):
+    m = Marketplace(spark, data_dir("odd"))
+    land(m.raw("order_payments"), f"{tmp_path}/landing", 4, repeats=50)
+    table, checkpoint = f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+    query = jobs.start_payment_mix(spark, f"{tmp_path}/landing", table, checkpoint,
+                                   files_per_batch=1, available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and len(query.recentProgress) < 2:
+        time.sleep(0.5)
+    query.stop()
+    jobs.start_payment_mix(spark, f"{tmp_path}/landing", table, checkpoint, files_per_batch=1)
+    assert rows_of_spark(jobs.read_payment_mix(spark, table)) == \
+        rows_of_spark(indicators.payment_mix(m.payments_mart))
