@@ -209,36 +209,54 @@ def join_fanout(items: DataFrame, payments: DataFrame) -> DataFrame:
             .where(F.col("joined_rows") > 1))
 
 
-def _missing_parent(child: DataFrame, reference: str, parent: DataFrame, key: str,
-                    check_name: str) -> DataFrame:
-    """Rows of ``child`` whose ``reference`` has no equal ``key`` in ``parent``.
-
-    Child rows are counted per reference value before the join (combined on
-    the map side), so a value held by a large share of the rows costs one
-    row per map task rather than one task holding all of them.
-    """
-    per_value = child.groupBy(F.col(reference).alias("_ref")).agg(F.count(F.lit(1)).alias("_rows"))
-    found = parent.select(F.col(key).alias("_ref")).distinct().withColumn("_found", F.lit(True))
-    return (per_value.join(found, "_ref", "left")
-            .agg(F.lit(check_name).alias("check_name"),
-                 F.coalesce(F.sum(F.when(F.col("_found").isNull(), F.col("_rows"))), F.lit(0))
-                 .alias("violations"),
-                 F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_rows")))
+# Reference checks: (check name, child table, reference column, parent table, parent key).
+ORPHAN_CHECKS = (
+    ("items_without_order", "items", "order_id", "orders", "order_id"),
+    ("payments_without_order", "payments", "order_id", "orders", "order_id"),
+    ("reviews_without_order", "reviews", "order_id", "orders", "order_id"),
+    ("items_without_product", "items", "product_id", "products", "product_id"),
+    ("items_without_seller", "items", "seller_id", "sellers", "seller_id"),
+    ("orders_without_customer", "orders", "customer_id", "customers", "customer_id"),
+)
 
 
 def orphan_rows_report(orders: DataFrame, customers: DataFrame, items: DataFrame,
                        payments: DataFrame, reviews: DataFrame, products: DataFrame,
                        sellers: DataFrame) -> DataFrame:
-    """Silver rows whose reference finds no parent: the rows the marts' inner joins lose."""
-    return _union([
-        _missing_parent(items, "order_id", orders, "order_id", "items_without_order"),
-        _missing_parent(payments, "order_id", orders, "order_id", "payments_without_order"),
-        _missing_parent(reviews, "order_id", orders, "order_id", "reviews_without_order"),
-        _missing_parent(items, "product_id", products, "product_id", "items_without_product"),
-        _missing_parent(items, "seller_id", sellers, "seller_id", "items_without_seller"),
-        _missing_parent(orders, "customer_id", customers, "customer_id",
-                        "orders_without_customer"),
-    ])
+    """Silver rows whose reference finds no parent: the rows the marts' inner joins lose.
+
+    Each child table is read once: a row yields one (check, reference) pair
+    per check on that table, and the pairs are counted per reference value
+    before any join (combined on the map side, so a value held by a large
+    share of the rows costs one row per task). All checks then meet the
+    parents' distinct keys in one join.
+    """
+    tables = {"orders": orders, "customers": customers, "items": items, "payments": payments,
+              "reviews": reviews, "products": products, "sellers": sellers}
+    pairs = []
+    for child in dict.fromkeys(c[1] for c in ORPHAN_CHECKS):
+        checks = [c for c in ORPHAN_CHECKS if c[1] == child]
+        pairs.append(tables[child].select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("check_name"), F.lit(parent).alias("_parent"),
+                     F.col(reference).alias("_ref"))
+            for name, _, reference, parent, _ in checks]))))
+    per_value = (_union(pairs).groupBy("check_name", "_parent", "_ref")
+                 .agg(F.count(F.lit(1)).alias("_rows")))
+    parents = _union([
+        tables[parent].select(F.lit(parent).alias("_parent"), F.col(key).alias("_ref")).distinct()
+        for parent, key in dict.fromkeys((c[3], c[4]) for c in ORPHAN_CHECKS)
+    ]).withColumn("_found", F.lit(True))
+    measured = (per_value.join(parents, ["_parent", "_ref"], "left")
+                .select("check_name",
+                        F.when(F.col("_found").isNull(), F.col("_rows")).otherwise(0)
+                        .alias("violations"),
+                        F.col("_rows").alias("total_rows")))
+    # One zero row per check, so a check on an empty table still reports.
+    zeros = orders.sparkSession.createDataFrame(
+        [(c[0], 0, 0) for c in ORPHAN_CHECKS], "check_name string, violations long, total_rows long")
+    return (_union([measured, zeros]).groupBy("check_name")
+            .agg(F.sum("violations").cast("long").alias("violations"),
+                 F.sum("total_rows").cast("long").alias("total_rows")))
 
 
 def zip_spelling_conflicts(geolocation: DataFrame) -> DataFrame:

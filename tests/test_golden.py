@@ -108,7 +108,10 @@ def test_exploration(spark, source):
     assert rows(indicators.item_revenue_monthly(spark, source)) == [
         (None, 999.0), ("2020-01", 250.0), ("2020-02", 50.0)]
     assert rows(indicators.order_delay_impact(spark, source)) == [(0, 5.0), (1, 2.0)]
-    assert rows(marts.orphan_rows_report(spark, source))[0] == ("items_without_order", 1, 6)
+    orphans = {r[0]: r[1:] for r in rows(marts.orphan_rows_report(spark, source))}
+    assert orphans["items_without_order"] == (1, 6)
+    assert orphans["payments_without_order"] == (1, 4)
+    assert orphans["items_without_product"] == (0, 6)
     assert rows(quality.zip_spelling_conflicts(spark, source)) == [
         (1, 2, ["sao paulo", "são paulo"])]
 
