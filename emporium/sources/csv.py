@@ -49,14 +49,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str | None = None,
     A value that does not convert raises an error, unless ``lenient``, where it becomes null.
     """
     schema = schema or raw_schema(name)
-    text = spark.read.options(**CSV_OPTIONS).csv(path)
-    if lenient:
-        present = set(text.columns)
-        return text.select(*[
-            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present
-             else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields],
-            *[F.col(f"`{c}`") for c in text.columns if c not in {f.name for f in schema.fields}])
-    return bind_to_schema(text, schema)
+    return bind_to_schema(spark.read.options(**CSV_OPTIONS).csv(path), schema, lenient)
 
 
 def _empty_as_null(df: DataFrame) -> DataFrame:

@@ -9,15 +9,22 @@ from pyspark.sql.types import StructType
 from emporium.tables import RAW_TABLES, raw_schema
 
 
-def bind_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
+def bind_to_schema(df: DataFrame, schema: StructType, lenient: bool = False) -> DataFrame:
     """Select the declared columns by name, cast to their declared types.
 
     A declared column that the input lacks comes back null; columns the
-    declaration does not name pass through after the declared ones.
+    declaration does not name pass through after the declared ones. A value
+    that does not convert raises an error, unless ``lenient``, where it
+    becomes null.
     """
     present = set(df.columns)
+
+    def convert(name, data_type):
+        column = F.col(f"`{name}`")
+        return column.try_cast(data_type) if lenient else column.cast(data_type)
+
     declared = [
-        (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present
+        (convert(f.name, f.dataType) if f.name in present
          else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ]
