@@ -60,9 +60,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    report_function = find_report(args.name) if args.command == "report" else None
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
-    if args.command == "report":
-        df = find_report(args.name)(spark, args.source)
+    if report_function is not None:
+        df = report_function(spark, args.source)
         if args.output:
             df.write.mode("overwrite").parquet(args.output)
         else:
