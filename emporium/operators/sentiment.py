@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.text import NON_LETTERS
@@ -72,3 +72,38 @@ def score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     p_negative = vector_to_array("_probability")[1]
     return scored.select("review_id", "order_id", p_negative.alias("p_negative"),
                          (F.col("_prediction") == 1.0).alias("predicted_negative"))
+
+
+HELD_OUT_PERCENT = 30
+
+
+def held_out(reviews: DataFrame, percent: int = HELD_OUT_PERCENT) -> Column:
+    """True for the reviews kept out of training: a fixed hash of the review key.
+
+    A hash rather than a random draw, so a rerun or a retried task puts each
+    review on the same side.
+    """
+    return F.pmod(F.xxhash64("review_id", "order_id"), F.lit(100)) < percent
+
+
+def evaluate(reviews: DataFrame, percent: int = HELD_OUT_PERCENT) -> DataFrame:
+    """Train on the reviews outside the held-out share; measure both sides.
+
+    One row per split ('train', 'held_out') over labelled commented reviews:
+    rows, accuracy, and recall and precision of the negative class, each to
+    4 decimals.
+    """
+    model = train(reviews.where(~held_out(reviews, percent)))
+    labelled = with_label(reviews).where(F.col("label").isNotNull()).select(
+        "review_id", "order_id", "label",
+        F.when(held_out(reviews, percent), "held_out").otherwise("train").alias("split"))
+    scored = score(model, reviews).join(labelled, ["review_id", "order_id"])
+    negative = F.col("label") == 1.0
+    flagged = F.col("predicted_negative")
+    hits = F.sum((negative & flagged).cast("long"))
+    return (scored.groupBy("split")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.round(F.avg((negative == flagged).cast("double")), 4).alias("accuracy"),
+                 F.round(hits / F.sum(negative.cast("long")), 4).alias("negative_recall"),
+                 F.round(hits / F.sum(flagged.cast("long")), 4).alias("negative_precision"))
+            .orderBy("split"))

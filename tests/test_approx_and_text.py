@@ -85,17 +85,18 @@ def test_term_counts_match_python(spark):
 
 def test_sentiment_held_out_accuracy(spark):
     m = Marketplace(spark, data_dir("sf0.01"))
-    labelled = sentiment.with_label(m.reviews).where(F.col("label").isNotNull())
-    train, test = labelled.randomSplit([0.7, 0.3], seed=7)
-    model = sentiment.train(train.drop("label"))
-    scored = sentiment.score(model, test.drop("label")).join(
-        test.select("review_id", "order_id", "label"), ["review_id", "order_id"])
-    stats = scored.agg(
-        F.avg((F.col("predicted_negative") == (F.col("label") == 1.0)).cast("double")).alias("acc"),
-        (F.sum(((F.col("label") == 1.0) & F.col("predicted_negative")).cast("int"))
-         / F.sum((F.col("label") == 1.0).cast("int"))).alias("recall"),
-        F.corr(F.col("p_negative"), F.col("predicted_negative").cast("double")).alias("corr"),
-    ).collect()[0]
-    assert stats.acc >= 0.9
-    assert stats.recall >= 0.75
-    assert stats.corr > 0.5
+    splits = {r.split: r for r in sentiment.evaluate(m.reviews).collect()}
+    assert set(splits) == {"train", "held_out"}
+    held = splits["held_out"]
+    assert held.rows > 100
+    assert held.accuracy >= 0.9
+    assert held.negative_recall >= 0.75
+
+
+def test_scores_rank_flagged_reviews_higher(spark):
+    m = Marketplace(spark, data_dir("sf0.01"))
+    scored = sentiment.score(sentiment.train(m.reviews), m.reviews)
+    stats = scored.groupBy("predicted_negative").agg(F.min("p_negative").alias("lo"),
+                                                     F.max("p_negative").alias("hi")).collect()
+    by_flag = {r.predicted_negative: r for r in stats}
+    assert by_flag[True].lo >= by_flag[False].hi
