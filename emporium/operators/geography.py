@@ -43,8 +43,8 @@ def delivery_distance_bands(base: DataFrame, geolocation: DataFrame) -> DataFram
 
     Each distinct (order, seller) of the wide item table with a delivery and
     a purchase time is placed by the distance between the centres of the
-    seller's and the customer's zips; rows with either centre unknown form
-    the null band.
+    seller's and the customer's zips; rows with either centre unknown (or
+    not a number) form the null band.
     """
     rows = (base.where(F.col("order_delivered_customer_date").isNotNull()
                        & F.col("order_purchase_timestamp").isNotNull())
@@ -61,8 +61,10 @@ def delivery_distance_bands(base: DataFrame, geolocation: DataFrame) -> DataFram
         F.col("geolocation_lng").alias("_customer_lng"))
     placed = salted_join(salted_join(rows, seller_centre, "seller_zip_code_prefix", "left"),
                          customer_centre, "customer_zip_code_prefix", "left")
-    km = haversine_km(F.col("_seller_lat"), F.col("_seller_lng"),
-                      F.col("_customer_lat"), F.col("_customer_lng"))
+    distance = haversine_km(F.col("_seller_lat"), F.col("_seller_lng"),
+                            F.col("_customer_lat"), F.col("_customer_lng"))
+    # A NaN coordinate makes the distance unknown rather than the largest.
+    km = F.when(~F.isnan(distance), distance)
     return (placed.select(distance_band(km).alias("distance_band"), km.alias("_km"),
                           lead_days().alias("_days"))
             .groupBy("distance_band")

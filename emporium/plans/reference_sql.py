@@ -574,10 +574,10 @@ FROM (SELECT CASE WHEN km >= 0 AND km < 100 THEN '0-100 km'
                   WHEN km >= 100 AND km < 500 THEN '100-500 km'
                   WHEN km >= 500 AND km < 1000 THEN '500-1000 km'
                   WHEN km >= 1000 THEN '1000+ km' END AS band, km, days
-      FROM (SELECT 2 * 6371.0 * asin(sqrt(
+      FROM (SELECT CASE WHEN NOT isnan(d) THEN d END AS km, days FROM (SELECT 2 * 6371.0 * asin(sqrt(
                      pow(sin(radians(c.lat - s.lat) / 2), 2)
                      + cos(radians(s.lat)) * cos(radians(c.lat))
-                       * pow(sin(radians(c.lng - s.lng) / 2), 2))) AS km,
+                       * pow(sin(radians(c.lng - s.lng) / 2), 2))) AS d,
                    date_diff('day', CAST(r.order_purchase_timestamp AS DATE),
                              CAST(r.order_delivered_customer_date AS DATE)) AS days
             FROM (SELECT DISTINCT order_id, seller_id, seller_zip_code_prefix,
@@ -593,7 +593,7 @@ FROM (SELECT CASE WHEN km >= 0 AND km < 100 THEN '0-100 km'
             LEFT JOIN (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat,
                               avg(geolocation_lng) AS lng
                        FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL
-                       GROUP BY 1) c ON r.customer_zip_code_prefix = c.zip))
+                       GROUP BY 1) c ON r.customer_zip_code_prefix = c.zip)))
 GROUP BY band""", marts=True)
 
 
