@@ -66,6 +66,17 @@ def train(reviews: DataFrame) -> PipelineModel:
     return sentiment_pipeline().fit(balanced(labelled))
 
 
+def train_stored(reviews: DataFrame, path: str) -> PipelineModel:
+    """Fit the pipeline, store it at ``path`` (replacing what was there) and load it back.
+
+    Score with the stored copy: a freshly fitted model keeps its training
+    summary, which refers to the session and stops the scoring tasks from
+    being serialised once the session has recorded observed metrics.
+    """
+    train(reviews).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def score(model: PipelineModel, reviews: DataFrame) -> DataFrame:
     """Every commented review with ``p_negative`` and ``predicted_negative``."""
     scored = model.transform(with_label(reviews).withColumn("_weight", F.lit(1.0)))
@@ -86,14 +97,14 @@ def held_out(reviews: DataFrame, percent: int = HELD_OUT_PERCENT) -> Column:
     return F.pmod(F.xxhash64("review_id", "order_id"), F.lit(100)) < percent
 
 
-def evaluate(reviews: DataFrame, percent: int = HELD_OUT_PERCENT) -> DataFrame:
-    """Train on the reviews outside the held-out share; measure both sides.
+def evaluate(reviews: DataFrame, model_path: str, percent: int = HELD_OUT_PERCENT) -> DataFrame:
+    """Train on the reviews outside the held-out share (stored at ``model_path``); measure both.
 
     One row per split ('train', 'held_out') over labelled commented reviews:
     rows, accuracy, and recall and precision of the negative class, each to
     4 decimals.
     """
-    model = train(reviews.where(~held_out(reviews, percent)))
+    model = train_stored(reviews.where(~held_out(reviews, percent)), model_path)
     labelled = with_label(reviews).where(F.col("label").isNotNull()).select(
         "review_id", "order_id", "label",
         F.when(held_out(reviews, percent), "held_out").otherwise("train").alias("split"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emporium.functions.measures import lead_days
 from emporium.operators import approximate, reviews, sentiment
 from emporium.plans.inputs import Marketplace
+from emporium.sources.lake import Lake
 from tests.conftest import data_dir
 
 
@@ -83,9 +84,9 @@ def test_term_counts_match_python(spark):
     assert got[(5, "ótimo")] == (3, 2)
 
 
-def test_sentiment_held_out_accuracy(spark):
+def test_sentiment_held_out_accuracy(spark, tmp_path):
     m = Marketplace(spark, data_dir("sf0.01"))
-    splits = {r.split: r for r in sentiment.evaluate(m.reviews).collect()}
+    splits = {r.split: r for r in sentiment.evaluate(m.reviews, f"{tmp_path}/model").collect()}
     assert set(splits) == {"train", "held_out"}
     held = splits["held_out"]
     assert held.rows > 100
@@ -93,9 +94,11 @@ def test_sentiment_held_out_accuracy(spark):
     assert held.negative_recall >= 0.75
 
 
-def test_scores_rank_flagged_reviews_higher(spark):
+def test_scores_rank_flagged_reviews_higher(spark, tmp_path):
     m = Marketplace(spark, data_dir("sf0.01"))
-    scored = sentiment.score(sentiment.train(m.reviews), m.reviews)
+    # A write with observed metrics first, as the layered job does in a session.
+    Lake(spark, str(tmp_path)).write(m.raw("sellers"), "bronze", "sellers")
+    scored = sentiment.score(sentiment.train_stored(m.reviews, f"{tmp_path}/model"), m.reviews)
     stats = scored.groupBy("predicted_negative").agg(F.min("p_negative").alias("lo"),
                                                      F.max("p_negative").alias("hi")).collect()
     by_flag = {r.predicted_negative: r for r in stats}
