@@ -16,8 +16,8 @@ makes the ids equal to those of the model applied to the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from emporium.llm.arrow_text import WordCodes, in_slices, per_text
+from emporium.llm.arrow_text import in_slices
 from emporium.llm.storage import stored
 
 CHUNK_CHARS = 1 << 16
@@ -38,6 +38,11 @@ APART = "\n"
 Matrix = dict[tuple[int, int], tuple[str, str, tuple[int, ...]]]
 
 
+def _lists(ids: list[list[int]]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])))
+
+
 class Pieces:
     """A SentencePiece model applied to parts of normalised text."""
 
@@ -52,26 +57,16 @@ class Pieces:
         if any(APART in n for n in self.vocabulary) or any(SPACE in n.lstrip(SPACE) for n in self.vocabulary):
             raise ValueError("pieces that contain line breaks or cross spaces are not supported")
         self.apart = len(self.model.encode(APART))
-        self.codes = WordCodes(self.parts)
         self.fits = lru_cache(1 << 16)(self._fits)
 
     def parts(self, texts: list[str]) -> list[list[int]]:
         """Ids of normalised text from anywhere within a text."""
         return [ids[self.apart:] for ids in self.model.encode([APART + t for t in texts], num_threads=1)]
 
-    def encode(self, normalised: Iterable[str]) -> pa.ListArray:
-        """Ids of each text; no piece crosses from a word into the space behind it, so words are encoded once."""
-        words: list[str] = []
-        starts = [0]
-        for text in normalised:
-            words += re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", text)
-            starts.append(len(words))
-        ids, counts = self.codes(pa.array(words, pa.string()))
-        return pa.ListArray.from_arrays(pa.array(per_text(counts, np.array(starts)).astype(np.int32)), pa.array(ids))
-
-    def encode_texts(self, texts: pa.Array) -> pa.Array:
-        parts = [self.encode(map(self.model.normalize, part.to_pylist())) for part in in_slices(texts.fill_null(""))]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of whole texts."""
+        parts = [_lists(self.model.encode(part.to_pylist(), num_threads=1)) for part in in_slices(texts.fill_null(""))]
+        return pa.concat_arrays(parts) if parts else _lists([])
 
     def states(self, before: str, after: str) -> list[int]:
         """Where the first piece behind a boundary can start: right there, or where a piece over it ends."""
@@ -180,7 +175,7 @@ def _giant_ids(texts: DataFrame, path: str, size: int) -> DataFrame:
     matrix = F.arrow_udf(matrices, "array<struct<left:int,right:int,first:string,last:string>>")
     states = (chunks.select("row", "no", matrix("before", "body", "after").alias("matrix"))
               .groupBy("row").applyInArrow(paths, "row long, no int, start int, end int"))
-    encode = F.arrow_udf(lambda t: load(path).encode(t.to_pylist()), "array<int>")
+    encode = F.arrow_udf(lambda t: _lists(load(path).parts(t.to_pylist())), "array<int>")
     exact = F.concat(F.expr("substring(body, start + 1)"), F.expr("substring(after, 1, end)"))
     return (chunks.join(states, ["row", "no"]).select("row", "no", encode(exact).alias("ids"))
             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("no", "ids"))).alias("parts"))
@@ -196,7 +191,7 @@ def encode_documents(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS
     """
     packed = docs.select(F.struct("*").alias("doc"))
     long = F.coalesce(F.length("doc.text") > chunk_chars, F.lit(False))
-    encode = F.arrow_udf(lambda t: load(model).encode_texts(t), "array<int>")
+    encode = F.arrow_udf(lambda t: load(model).encode(t), "array<int>")
     short = packed.where(~long).select("doc", encode(F.col("doc.text")).alias("token_ids"))
     giant = stored(packed.where(long).withColumn("row", F.monotonically_increasing_id()), "giant-texts")
     if giant.isEmpty():
