@@ -34,11 +34,11 @@ class WordCodes:
     """Encodes words, each distinct one once as long as it is remembered.
 
     ``encode`` maps a list of words to a list of integer sequences. At most
-    ``limit`` words are remembered; then the memory starts anew.
+    ``limit`` words are remembered; then all but those in use are forgotten.
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], dtype=np.int32,
-                 limit: int = 200_000):
+                 limit: int = 600_000):
         self.encode, self.dtype, self.limit = encode, np.dtype(dtype), limit
         self.known: dict[str, bytes] = {}
 
@@ -48,8 +48,7 @@ class WordCodes:
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = distinct
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
         self.known.update(zip(new, (np.asarray(ids, self.dtype).tobytes() for ids in self.encode(new))))
         codes = [self.known[w] for w in distinct]
         sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // self.dtype.itemsize

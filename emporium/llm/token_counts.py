@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.arrow_text import in_slices, per_text, white_space_words
+from emporium.llm.arrow_text import in_slices
 from emporium.llm.storage import stored
-from emporium.llm.token_ids import word_codes
+from emporium.llm.token_ids import coded_words
 
 # Lengths are summed in bands of this width, then the bands, so that no task gets all lengths.
 BAND = 1024
@@ -24,8 +24,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         counts = [pa.array([], pa.int64())]
         for part in in_slices(texts.fill_null("")):
-            words, word_starts = white_space_words(part)
-            starts = per_text(word_codes(tokenizer)(words)[1], word_starts)
+            starts = coded_words(part, tokenizer)[1]
             counts.append(pa.array(starts[1:] - starts[:-1], pa.int64()))
         return pa.concat_arrays(counts)
     return F.arrow_udf(count, "long")(text)

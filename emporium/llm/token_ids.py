@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,10 +38,22 @@ def word_codes(tokenizer: str) -> WordCodes:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         model = Tokenizer.from_file(tokenizer)
         _codes[tokenizer] = WordCodes(
-            lambda words: [e.ids for e in model.encode_batch(words, add_special_tokens=False)])
+            lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)])
     return _codes[tokenizer]
 
 
+def coded_words(texts: pa.Array, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column without nulls, and where each text's ids start in them, with the end last.
+
+    The tokenizer lower-cases text itself; doing so first leaves fewer distinct words.
+    Only the names of its special tokens, which hold ``<|``, are sensitive to case.
+    """
+    named = pc.any(pc.match_substring(texts, "<|")).as_py()
+    words, word_starts = white_space_words(texts if named else pc.ascii_lower(texts))
+    ids, counts = word_codes(tokenizer)(words)
+    return ids, per_text(counts, word_starts)
+
+
 def pack(ids: np.ndarray) -> bytes:
     """Encode ids below 2**32: per level its length, codes, bitmap and rank directory."""
     levels, rest = [], np.asarray(ids, np.uint32)
@@ -106,14 +119,11 @@ def write_token_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int =
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = word_codes(tokenizer)
         number = 0
         for batch in batches:
             ids_of, first = batch.column("doc_id"), 0
             for texts in in_slices(batch.column("text"), SEGMENT_BYTES):
-                words, word_starts = white_space_words(texts)
-                ids, counts = codes(words)
-                starts = per_text(counts, word_starts)
+                ids, starts = coded_words(texts, tokenizer)
                 closed = np.insert(ids, starts[1:], end_id)
                 lengths = np.diff(starts) + 1
                 yield pa.RecordBatch.from_pydict({
