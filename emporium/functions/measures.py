@@ -49,6 +49,20 @@ def percent(part: Column, whole: Column, scale: int) -> Column:
     return F.when(whole != 0, half_up(F.lit(100.0) * part / whole, scale))
 
 
+def exact_percent(part: Column, whole: Column, scale: int) -> Column:
+    """100 * part / whole of two decimals, rounded half up once; null when ``whole`` is zero or null.
+
+    A decimal division keeps six digits and would round a first time, so the
+    quotient is found from the remainder instead.
+    """
+    part, whole = part.cast("decimal(28,8)"), whole.cast("decimal(28,8)")
+    doubled = F.abs(part) * F.lit(2 * 100 * 10 ** scale) + F.abs(whole)
+    divisor = F.abs(whole) * F.lit(2)
+    steps = ((doubled - doubled % divisor) / divisor).cast("double")
+    sign = F.when((part < 0) != (whole < 0), -1.0).otherwise(1.0)
+    return F.when(whole != 0, sign * steps / F.lit(float(10 ** scale)) + 0.0)
+
+
 def lead_days(purchased: Column | str = "order_purchase_timestamp",
               delivered: Column | str = "order_delivered_customer_date") -> Column:
     """Calendar days from the purchase date to the delivery date."""

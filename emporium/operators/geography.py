@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions.measures import lead_days, round_mean
+from emporium.functions.measures import half_up, lead_days
 from emporium.operators.cleaning import clean_geolocation
-from emporium.operators.skew import salted_join
 
 EARTH_RADIUS_KM = 6371.0
 # Lower bounds, in km, of the distance bands.
@@ -51,6 +50,9 @@ def delivery_distance_bands(base: DataFrame, geolocation: DataFrame) -> DataFram
             .select("order_id", "seller_id", "seller_zip_code_prefix", "customer_zip_code_prefix",
                     "order_purchase_timestamp", "order_delivered_customer_date")
             .distinct())
+    # The distance depends on the two zips alone, so rows are counted per pair first.
+    pairs = (rows.groupBy("seller_zip_code_prefix", "customer_zip_code_prefix")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.sum(lead_days()).alias("_days")))
     centres = zip_centres(geolocation)
     seller_centre = centres.select(
         F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
@@ -59,16 +61,15 @@ def delivery_distance_bands(base: DataFrame, geolocation: DataFrame) -> DataFram
         F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
         F.col("geolocation_lat").alias("_customer_lat"),
         F.col("geolocation_lng").alias("_customer_lng"))
-    placed = salted_join(salted_join(rows, seller_centre, "seller_zip_code_prefix", "left"),
-                         customer_centre, "customer_zip_code_prefix", "left")
+    placed = (pairs.join(seller_centre, "seller_zip_code_prefix", "left")
+              .join(customer_centre, "customer_zip_code_prefix", "left"))
     distance = haversine_km(F.col("_seller_lat"), F.col("_seller_lng"),
                             F.col("_customer_lat"), F.col("_customer_lng"))
     # A NaN coordinate makes the distance unknown rather than the largest.
     km = F.when(~F.isnan(distance), distance)
-    return (placed.select(distance_band(km).alias("distance_band"), km.alias("_km"),
-                          lead_days().alias("_days"))
+    return (placed.select(distance_band(km).alias("distance_band"), km.alias("_km"), "_rows", "_days")
             .groupBy("distance_band")
-            .agg(F.count(F.lit(1)).alias("delivered_rows"),
-                 F.avg("_km").alias("mean_distance_km"),
-                 round_mean("_days", 1).alias("delai_moyen_jours")))
-
+            .agg(F.sum("_rows").alias("delivered_rows"),
+                 (F.sum(F.col("_km") * F.col("_rows")) / F.sum(F.when(F.col("_km").isNotNull(), F.col("_rows"))))
+                 .alias("mean_distance_km"),
+                 half_up(F.sum("_days") / F.sum("_rows"), 1).alias("delai_moyen_jours")))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.measures import (
-    exact_sum, half_up, is_late, lead_days, month_start, percent, round_mean,
+    exact_percent, exact_sum, half_up, is_late, lead_days, month_start, percent, round_mean,
 )
 
 TOP = 10
@@ -253,8 +253,7 @@ def payment_share(mix: DataFrame) -> DataFrame:
     return mix.select(
         "payment_type",
         percent(F.col("nb_commandes"), total_count, 1).alias("count_pct"),
-        F.when(total_value != 0,
-               half_up(value * 100 / total_value, 1)).alias("value_pct"),
+        exact_percent(value, total_value, 1).alias("value_pct"),
     )
 
 
@@ -284,9 +283,7 @@ def freight_share_by_category(sales: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("item_rows"),
                  exact_sum("freight_value").alias("_freight"), exact_sum("price").alias("_price"))
             .select("product_category_name_english", "item_rows",
-                    F.when(F.col("_price") != 0,
-                           half_up(F.col("_freight") * 100 / F.col("_price"), 2))
-                    .alias("freight_pct"))
+                    exact_percent(F.col("_freight"), F.col("_price"), 2).alias("freight_pct"))
             .orderBy(F.col("product_category_name_english").asc_nulls_last()))
 
 

@@ -49,10 +49,6 @@ GEO_COLUMNS = (
 )
 
 
-# Size under which a lookup table (category names) is broadcast to every task.
-LOOKUP_BROADCAST_BYTES = 64 << 20
-
-
 def items_base(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame,
                customers: DataFrame, translation: DataFrame) -> DataFrame:
     """Each silver item with its order, product, seller, customer and English category.
@@ -61,15 +57,9 @@ def items_base(items: DataFrame, orders: DataFrame, products: DataFrame, sellers
     join, so an untranslated category keeps its item once with a null name and
     a category with two names gives two rows.
 
-    The order-side join (orders with their customers) is the last shuffled
-    join, and the category lookup after it is broadcast, so the result is
-    hash-partitioned by order_id; the delivery mart and per-order aggregates
-    downstream reuse that partitioning instead of shuffling the item rows
-    again. The product and seller joins are skew
-    prone (one seller can hold a large share of the items), so they are
-    salted joins: a product or seller with very many items is spread over
-    several tasks. Small dimensions are still broadcast when Spark measures
-    them under the broadcast threshold.
+    The product and seller joins are skew prone (one seller can hold a large
+    share of the items), so they are salted joins: a product or seller with very
+    many items is spread over several tasks.
     """
     orders_with_customer = orders.join(customers, "customer_id", "inner")
     # Both hot-key tables are counted from the item rows themselves, so the
@@ -79,11 +69,8 @@ def items_base(items: DataFrame, orders: DataFrame, products: DataFrame, sellers
     with_order = (salted_join(with_product, sellers, "seller_id", "inner",
                               hot=hot_keys(items, "seller_id"))
                   .join(orders_with_customer, "order_id", "inner"))
-    # The translation is a lookup of bounded size: broadcast it under a fixed
-    # cap whatever the session's threshold, else salt its popular categories.
     return (salted_join(with_order, translation, "product_category_name", "left",
-                        hot=hot_keys(products, "product_category_name"),
-                        broadcast_bytes=LOOKUP_BROADCAST_BYTES)
+                        hot=hot_keys(products, "product_category_name"))
             .select(*ITEMS_BASE_COLUMNS))
 
 
@@ -123,16 +110,18 @@ def mart_payments(payments: DataFrame, orders: DataFrame, customers: DataFrame)
                     "customer_state"))
 
 
-def mart_geo(base: DataFrame, geolocation: DataFrame) -> DataFrame:
+def mart_geo(base: DataFrame, geolocation: DataFrame, customers: DataFrame) -> DataFrame:
     """Geography mart: item rows with the mean coordinates of each group of the customer's zip.
 
-    A zip with very many items is salted, so it does not load one task.
+    A zip with very many items is salted, so it does not load one task. Such zips
+    are found from ``customers``, who have one id per order, not from the joined items.
     """
     places = geolocation.select(
         F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
         "geolocation_lat", "geolocation_lng")
     return (salted_join(base.select(*GEO_COLUMNS, "customer_zip_code_prefix"), places,
-                        "customer_zip_code_prefix", "left")
+                        "customer_zip_code_prefix", "left",
+                        hot=hot_keys(customers, "customer_zip_code_prefix"))
             .select(*GEO_COLUMNS, "geolocation_lat", "geolocation_lng"))
 
 

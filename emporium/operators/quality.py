@@ -44,7 +44,7 @@ def distinct_with_null(columns: Sequence[str]) -> Column:
     """Number of distinct values of ``columns``, a null part being a value of its own."""
     if len(columns) == 1:
         c = _quoted(columns[0])
-        return F.count_distinct(c) + F.max(c.isNull().cast("int"))
+        return F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
     # count_distinct skips a tuple with any null part, so count the tuples as
     # structs, which are never null themselves.
     return F.count_distinct(F.struct(*[_quoted(c) for c in columns]))

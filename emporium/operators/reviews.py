@@ -42,8 +42,10 @@ def review_answer_delay(reviews: DataFrame) -> DataFrame:
     ``within_2_days_pct`` the share answered within two days, not before
     creation (2 decimals); ``answered_before_creation`` the impossible ones.
     """
-    seconds = F.timestamp_diff("SECOND", F.col("review_creation_date"),
-                               F.col("review_answer_timestamp"))
+    # Subtracting keeps the session's time zone, and its clock changes, out of it.
+    delay = F.col("review_answer_timestamp") - F.col("review_creation_date")
+    seconds = sum((F.extract(F.lit(unit), delay) * size for unit, size in
+                   (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))), F.lit(0)).cast("long")
     timed = reviews.select("review_score", seconds.alias("_seconds"))
     answered = F.col("_seconds").isNotNull()
     return (timed.groupBy("review_score")

@@ -6,13 +6,13 @@ row count passes ``rows_per_bucket`` are salted: their fact rows are spread
 over several buckets by a hash of the row, and the dimension rows of those
 keys are copied once per bucket; the join then runs on (key, bucket).
 
-A dimension whose estimated size is under the session's broadcast
-threshold is broadcast instead: the fact then stays where it is, and no
-key can overload a task.
+No broadcast is forced: where a dimension turns out small when the job runs,
+adaptive execution still sends it whole to every task.
 
 The hot keys come from a per-key count, combined on the map side before it
-shuffles. At most total_rows / rows_per_bucket keys can be hot, which bounds
-the small key table that is broadcast to both sides. The bucket of a row is
+shuffles. A hot key holds at least one row in 10,000, which bounds the key
+table that is broadcast to both sides at 10,000 rows. Rows without a key match
+nothing and are spread over all tasks. The bucket of a row is
 a hash of its values, never a random number, so a recomputed task puts
 every row in the same bucket again.
 """
@@ -22,12 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several buckets; a session
-# can set its own value with the setting named below.
+# A key with more rows than this, and than its share below, is spread over
+# several buckets; a session can set its own value with the setting named below.
 ROWS_PER_BUCKET = 1_000_000
 ROWS_PER_BUCKET_SETTING = "emporium.skew.rowsPerBucket"
-# Upper bound on the buckets of one key (and on copies of its dimension rows).
-MAX_BUCKETS = 512
+SMALLEST_SHARE = 1 / 10_000
+# Buckets that rows without a key are spread over; they have no partner in any.
+NULL_BUCKETS = 1 << 20
 
 
 def _rows_per_bucket(df: DataFrame, given: int | None) -> int:
@@ -36,71 +37,35 @@ def _rows_per_bucket(df: DataFrame, given: int | None) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_BUCKET_SETTING, str(ROWS_PER_BUCKET)))
 
 
-def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int | None = None,
-             max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """(key, _buckets) for every key of ``fact`` holding more than ``rows_per_bucket`` rows."""
-    rows_per_bucket = _rows_per_bucket(fact, rows_per_bucket)
-    buckets = F.least(F.lit(max_buckets),
-                      F.ceil(F.col("_rows") / F.lit(rows_per_bucket)).cast("int"))
-    return (fact.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > rows_per_bucket)
-            .select(key, buckets.alias("_buckets")))
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df``, the statistic its own broadcast rule compares.
-
-    Where the estimate cannot be read (a remote Spark Connect session), the
-    size counts as unknown and the caller takes the salted join, which is
-    correct at any size.
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except AttributeError:
-        return -1
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    """The session's broadcast threshold in bytes (-1 when broadcasting is off)."""
-    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30,
-             "gb": 1 << 30}
-    text = value.strip().lower()
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix) and text[:-len(suffix)].strip().lstrip("-").isdigit():
-            return int(text[:-len(suffix)]) * units[suffix]
-    return int(text)
+def hot_keys(fact: DataFrame, key: str, rows_per_bucket: int | None = None) -> DataFrame:
+    """(key, _buckets) for every key of ``fact`` with too many rows for one bucket."""
+    counts = (fact.where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).alias("_rows")))
+    share = counts.agg(F.sum("_rows") * SMALLEST_SHARE).scalar()
+    size = F.greatest(F.lit(float(_rows_per_bucket(fact, rows_per_bucket))), share)
+    return (counts.where(F.col("_rows") > size)
+            .select(key, F.ceil(F.col("_rows") / size).cast("int").alias("_buckets")))
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                hot: DataFrame | None = None, rows_per_bucket: int | None = None,
-                max_buckets: int = MAX_BUCKETS,
-                broadcast_bytes: int | None = None) -> DataFrame:
+                hot: DataFrame | None = None, rows_per_bucket: int | None = None) -> DataFrame:
     """``fact.join(dim, key, how)`` (inner or left) with hot keys spread over buckets.
 
     The result has the rows and columns of the plain join whatever keys are
     salted, so ``hot`` may be computed from a cheaper source than ``fact``
     (such as the table ``fact`` was joined from); by default it is counted
-    from ``fact``. ``broadcast_bytes`` replaces the session's broadcast
-    threshold as the size below which ``dim`` is broadcast, for lookup
-    tables whose size is bounded whatever the data.
+    from ``fact``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    size = estimated_bytes(dim)
-    limit = broadcast_bytes if broadcast_bytes is not None else broadcast_limit(dim)
-    if 0 <= size <= limit:
-        # Small enough to send whole to every task: the fact is not shuffled,
-        # so a hot key cannot overload one task.
-        return fact.join(F.broadcast(dim), key, how)
     if hot is None:
-        hot = hot_keys(fact, key, rows_per_bucket, max_buckets)
+        hot = hot_keys(fact, key, rows_per_bucket)
     hot = F.broadcast(hot)
     fact_columns = [c for c in fact.columns if c != key]
-    bucket = F.when(F.col("_buckets") > 1,
-                    F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]),
-                           F.col("_buckets"))).otherwise(F.lit(0)).cast("int")
+    mixed = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    bucket = (F.when(F.col(key).isNull(), F.pmod(mixed, F.lit(NULL_BUCKETS)))
+              .when(F.col("_buckets") > 1, F.pmod(mixed, F.col("_buckets")))
+              .otherwise(F.lit(0)).cast("int"))
     salted_fact = (fact.join(hot, key, "left")
                    .select(key, *[F.col(f"`{c}`") for c in fact_columns], bucket.alias("_bucket")))
     copies = F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)

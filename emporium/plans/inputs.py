@@ -100,7 +100,7 @@ class Marketplace:
 
     @cached_property
     def geo(self) -> DataFrame:
-        return marts.mart_geo(self.items_base, self.geolocation)
+        return marts.mart_geo(self.items_base, self.geolocation, self.customers)
 
     def marts(self) -> dict[str, DataFrame]:
         """The marts the indicators read, by role."""

@@ -119,7 +119,7 @@ def write_marts(lake: Lake) -> DataFrame:
         "mart_sales": marts.mart_sales(base),
         "mart_delivery": marts.mart_delivery(base, s["reviews"]),
         "mart_payments": marts.mart_payments(s["payments"], s["orders"], s["customers"]),
-        "mart_geo": marts.mart_geo(base, s["geolocation"]),
+        "mart_geo": marts.mart_geo(base, s["geolocation"], s["customers"]),
     }
     counts.update(zip(built, _all([partial(lake.write, df, "gold", name)
                                    for name, df in built.items()])))
@@ -141,12 +141,10 @@ def write_kpis(lake: Lake) -> DataFrame:
 
 def full_refresh(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
     """Run every layer in order; one row (layer, table_name, row_count) per table written."""
+    for row in load_report(raw).collect():
+        log.info("raw table %s: %d rows, %d columns", row.table_name, row.row_count, row.column_count)
     bronze = write_bronze(lake, raw)
     bronze_rows = {r.table_name: r.rows_written for r in bronze.collect()}
-    for name, df in raw.items():
-        # The load report: bronze holds every raw row, so its counts are the raw counts.
-        log.info("raw table %s: %d rows, %d columns, %s", name, bronze_rows[name],
-                 len(df.columns), df.schema.simpleString())
     stored_raw = {name: lake.read("bronze", name) for name in raw}
     silver = write_silver(lake, stored_raw, bronze_rows)
     write_quality_report(lake)

@@ -66,6 +66,13 @@ def read_reviews(spark: SparkSession, table: str) -> DataFrame:
                          cleaning.review_rules)
 
 
+def _distinct_rows(stream: DataFrame) -> DataFrame:
+    """Rows without repetitions; a negative zero equals a positive one, as in batch queries."""
+    return stream.select(*[
+        (F.col(f.name) + F.lit(0.0)).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
+        for f in stream.schema.fields]).dropDuplicates()
+
+
 def _replace_result(table: str):
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
@@ -83,7 +90,7 @@ def start_payment_mix(spark: SparkSession, landing: str, table: str, checkpoint:
     uses only payment columns.
     """
     stream = read_stream_folder(spark, landing, RAW_SCHEMAS["order_payments"], files_per_batch)
-    mix = (cleaning.payment_rules(stream.dropDuplicates())
+    mix = (cleaning.payment_rules(_distinct_rows(stream))
            .groupBy("payment_type")
            .agg(F.count(F.lit(1)).alias("nb_commandes"),
                 exact_sum("payment_value").alias("value_exact")))
@@ -116,7 +123,7 @@ def start_item_revenue_monthly(spark: SparkSession, landing: str, orders: DataFr
     """
     stream = read_stream_folder(spark, landing, RAW_SCHEMAS["order_items"], files_per_batch)
     purchases = orders.select("order_id", "order_purchase_timestamp")
-    monthly = (cleaning.item_rules(stream.dropDuplicates())
+    monthly = (cleaning.item_rules(_distinct_rows(stream))
                .join(purchases, "order_id", "left")
                .groupBy(month_text().alias("month"))
                .agg(exact_sum("price").alias("revenue_exact")))

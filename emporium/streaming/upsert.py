@@ -68,12 +68,12 @@ def start_upsert(stream: DataFrame, keys: Sequence[str], table: str, checkpoint:
     """
     columns = stream.columns
     present = stream.where(_all_not_null(keys))
-    survivors = first_per_key_min(present, keys).select(*columns)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        # Readers take the survivor over all batches, so each is reduced for itself, without state.
+        first_per_key_min(batch, keys).select(*columns).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = (survivors.writeStream.outputMode("update")
+    writer = (present.writeStream
               .option("checkpointLocation", checkpoint)
               .foreachBatch(store))
     if query_name:
@@ -94,7 +94,9 @@ def read_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     """The rows stored under ``table`` with the given schema; none if nothing was stored yet."""
     try:
         return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

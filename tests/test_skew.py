@@ -68,18 +68,27 @@ def test_hot_key_spreads_over_tasks(spark, tables):
     assert tasks > 4
 
 
-def test_small_dimension_is_broadcast(spark, tables, tmp_path):
-    fact, dim = tables
-    dim.write.parquet(f"{tmp_path}/dim")
-    stored = spark.read.parquet(f"{tmp_path}/dim")
-    plan = salted_join(fact, stored, "seller_id")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "_bucket" not in plan
+def test_a_key_can_have_any_number_of_buckets(spark):
+    fact = spark.range(3000).select(F.lit("hot").alias("seller_id"), "id")
+    assert hot_keys(fact, "seller_id", rows_per_bucket=2).first()["_buckets"] == 1500
+
+
+def test_rows_without_a_key_spread_over_tasks(spark):
+    fact = spark.range(2000).select(F.when(F.col("id") < 0, "a").alias("seller_id"), "id")
+    dim = spark.createDataFrame([("a", 1)], "seller_id string, x int")
+    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1",
+                            "spark.sql.adaptive.enabled": "false",
+                            "spark.sql.shuffle.partitions": "16"}):
+        joined = salted_join(fact, dim, "seller_id", "left")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 16 and max(sizes) < 400
 
 
-def test_dimension_of_unknown_size_is_salted(spark, tables):
+def test_small_dimension_is_sent_whole_at_run_time(spark, tables):
     fact, dim = tables
-    plan = salted_join(fact, dim, "seller_id")._jdf.queryExecution().executedPlan().toString()
-    assert "_bucket" in plan
+    joined = salted_join(fact, dim, "seller_id", rows_per_bucket=100)
+    joined.collect()
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
 SALTED_REPORTS = ["items_base", "mart_geo", "mart_delivery", "top_sellers", "top_categories",
