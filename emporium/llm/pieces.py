@@ -191,7 +191,8 @@ def encode_documents(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS
     """
     packed = docs.select(F.struct("*").alias("doc"))
     long = F.coalesce(F.length("doc.text") > chunk_chars, F.lit(False))
-    encode = F.arrow_udf(lambda t: load(model).encode(t), "array<int>")
+    # Called nondeterministic so that the planner never encodes a text again for another column.
+    encode = F.arrow_udf(lambda t: load(model).encode(t), "array<int>").asNondeterministic()
     short = packed.where(~long).select("doc", encode(F.col("doc.text")).alias("token_ids"))
     giant = stored(packed.where(long).withColumn("row", F.monotonically_increasing_id()), "giant-texts")
     if giant.isEmpty():
