@@ -211,11 +211,11 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, tail: float = TAIL, sl
     is. A language without such texts, or a null one, takes the threshold of all. A
     null or empty text isn't good. Without held-out text every other text is.
     """
-    trusted = trusted.select("text", "lang").where("text is not null")
+    trusted = trusted.select("text", "lang").where("length(text) > 0")
     held_out = F.pmod(F.xxhash64("text"), F.lit(1000)) < 1000 * HELD_OUT
     entries = fit_entries(trusted.where(~held_out))
     known = stored(with_perplexity(trusted.where(held_out), entries, max_entries)
-                   .select("doc.lang", "perplexity").where("perplexity is not null"), "trusted-perplexities")
+                   .select("doc.lang", "perplexity"), "trusted-perplexities")
     limit = slack * F.percentile_approx("perplexity", 1 - tail, 10_000)
     limits = known.where("lang is not null").groupBy("lang").agg(limit.alias("own_limit"))
     overall = known.agg(limit.alias("limit"))

@@ -38,8 +38,9 @@ def length_report(lengths: DataFrame) -> DataFrame:
     (all tokens with longer documents cut at the limit) and ``quantile`` (share of
     documents that fit). An empty table gives no row; nulls are left out.
     """
-    histogram = stored(lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("documents"))
-                       .withColumn("band", F.floor(F.col("n_tokens") / BAND)), "length-histogram")
+    # Nulls go after storing: a filter before would compute each length a second time.
+    histogram = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
+                       .withColumn("band", F.floor(F.col("n_tokens") / BAND)), "length-histogram").where("n_tokens is not null")
     tokens = F.col("n_tokens") * F.col("documents")
     bands = histogram.groupBy("band").agg(F.sum("documents").alias("docs"), F.sum(tokens).alias("tokens"))
     upward = Window.orderBy("band")
