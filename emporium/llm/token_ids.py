@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,65 @@ END_ID = 2
 RANK_EVERY = 64
 SEGMENT_BYTES = 1 << 22
 
+# Punctuation that ends a word is encoded apart from the letters before it.
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
+
 _codes: dict[str, WordCodes] = {}
 
 
+class LetterUnits(dict):
+    """Code point of a letter -> the characters that a tokenizer's merges work on, for ``str.translate``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        plain = self.tokenizer.normalizer.normalize_str(chr(letter))
+        self[letter] = "".join(unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+        return self[letter]
+
+
+class WordEncoder:
+    """Ids of single words, for a tokenizer that splits letters from punctuation and works on bytes.
+
+    A word of Latin letters is one unit to such a tokenizer, so its merges are applied
+    directly; splitting every word first takes most of the time otherwise. Any other
+    word goes through the whole tokenizer.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
+        self.units = LetterUnits(self.tokenizer)
+        self.letters = lru_cache(1 << 18)(self._letters)
+        self.ending = lru_cache(1 << 12)(lambda text: self._whole([text])[0])
+
+    def _whole(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, word: str) -> list[int]:
+        return [token.id for token in self.merges.tokenize(word.translate(self.units))]
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        ids: list[list[int] | None] = []
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            # The one Latin letter whose lower case is two characters is left to the tokenizer.
+            if stem.isalpha() and (stem.isascii() or max(stem) < "\u0250" and "\u0130" not in stem):
+                known = self.letters(stem)
+                ids.append(known if len(stem) == len(word) else known + self.ending(word[len(stem):]))
+            else:
+                ids.append(None)
+        others = iter(self._whole([word for word, known in zip(words, ids) if known is None]))
+        return [next(others) if known is None else known for known in ids]
+
+
 def word_codes(tokenizer: str) -> WordCodes:
     """Encoder of single words, kept by each Python worker, for a tokenizer that drops white space."""
     if tokenizer not in _codes:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_file(tokenizer)
-        _codes[tokenizer] = WordCodes(
-            lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)])
+        _codes[tokenizer] = WordCodes(WordEncoder(tokenizer))
     return _codes[tokenizer]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from emporium.llm.token_counts import length_report, token_count, truncated_total
-from emporium.llm.token_ids import PackedIds, pack, read_token_ids, write_token_ids
+from emporium.llm.token_ids import PackedIds, WordEncoder, pack, read_token_ids, write_token_ids
 from emporium.session import run_folder
 from tests.llm.helpers import documents, odd_rows
 
@@ -50,3 +51,12 @@ def test_report_answers_any_limit(spark):
         assert r.truncated_tokens == sum(min(n, r.context_limit) for n in lengths)
     for limit in (0, 1, 5, 1000, 10**6):
         assert truncated_total(report, limit) == sum(min(n, limit) for n in lengths)
+
+
+def test_words_get_the_ids_of_the_whole_tokenizer():
+    letters = "abzABZ'sdtmlrevéÉßÆĳŉİıſµªº.,!?-_#\"$<|>~`^1²½ΣσЖ中́´’Ǆ̸"
+    chosen = random.Random(3)
+    # Words made up for the test, with letters whose case or composition is unusual.
+    words = ["".join(chosen.choices(letters, k=chosen.randint(1, 7))) for _ in range(20_000)]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert WordEncoder(TOKENIZER)(words) == [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
