@@ -95,6 +95,14 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def table_preview(tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
+    """Up to ``rows`` rows of every table as JSON text, nulls included, for a first look."""
+    return _union([
+        df.limit(rows).select(F.lit(name).alias("table_name"),
+                              F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+        for name, df in tables.items()])
+
+
 def dq_duplicate_keys(tables: Mapping[str, DataFrame],
                       keys: Mapping[str, Sequence[str]] = LOGICAL_KEYS) -> DataFrame:
     """Rows minus distinct logical-key values per table; null counts as a value."""
@@ -268,13 +276,16 @@ def zip_spelling_conflicts(geolocation: DataFrame) -> DataFrame:
 
 
 def multiset_mismatch(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows in the multiset difference of two tables, both ways, as one count.
+    """``mismatched_rows`` in the multiset difference of two tables, both ways, and ``left_rows``.
 
     Each side's rows are counted per distinct row (+1 left, -1 right) in a
-    single aggregation; the mismatch is the sum of the absolute balances.
+    single aggregation, so each table is read once; the mismatch is the sum of
+    the absolute balances.
     """
     columns = [_quoted(c) for c in left.columns]
     tagged = (left.select(*columns, F.lit(1).alias("_side"))
               .unionByName(right.select(*columns, F.lit(-1).alias("_side"))))
-    balance = tagged.groupBy(*columns).agg(F.sum("_side").alias("_balance"))
-    return balance.agg(F.coalesce(F.sum(F.abs("_balance")), F.lit(0)).alias("mismatched_rows"))
+    balance = tagged.groupBy(*columns).agg(
+        F.sum("_side").alias("_balance"), F.count_if(F.col("_side") == 1).alias("_left"))
+    return balance.agg(F.coalesce(F.sum(F.abs("_balance")), F.lit(0)).alias("mismatched_rows"),
+                       F.coalesce(F.sum("_left"), F.lit(0)).alias("left_rows"))

@@ -3,8 +3,9 @@
 Fields are read as text and cast by column name, so the physical column
 order of an export does not matter and unknown extra columns pass through
 as text. Quoted fields may hold commas, doubled quotes and line breaks, as
-review comments do; such files are parsed whole (one task per file), so an
-export should be split into many files for parallel reading.
+review comments do. A file with line breaks in its fields is parsed whole by one
+task, so this is on only for tables that have free text; an export of those
+should be split into many files. Files of the other tables are split by Spark.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from emporium.operators.quality import multiset_mismatch
 from emporium.sources.raw import bind_to_schema
 from emporium.tables import raw_schema
 
+# Tables whose fields may hold line breaks.
+FREE_TEXT_TABLES = frozenset({"order_reviews"})
+
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -43,13 +47,18 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str | None = None,
-                   schema: StructType | None = None, lenient: bool = False) -> DataFrame:
+                   schema: StructType | None = None, lenient: bool = False,
+                   multiline: bool | None = None) -> DataFrame:
     """Read a CSV export and bind its header names to the declared types of table ``name``.
 
     A value that does not convert raises an error, unless ``lenient``, where it becomes null.
+    ``multiline`` says whether fields may hold line breaks; by default those of
+    free-text tables and of tables without a declared name may.
     """
+    if multiline is None:
+        multiline = name is None or name in FREE_TEXT_TABLES
     schema = schema or raw_schema(name)
-    return bind_to_schema(spark.read.options(**CSV_OPTIONS).csv(path), schema, lenient)
+    return bind_to_schema(spark.read.options(**{**CSV_OPTIONS, "multiLine": str(multiline).lower()}).csv(path), schema, lenient)
 
 
 def _empty_as_null(df: DataFrame) -> DataFrame:
@@ -70,7 +79,7 @@ def ingest_report(spark: SparkSession, exports: Mapping[str, str],
     for name, path in exports.items():
         original = originals[name]
         read = read_csv_table(spark, path, name).select(*original.columns)
-        counted = read.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        mismatch = multiset_mismatch(_empty_as_null(read), _empty_as_null(original))
-        frames.append(counted.join(mismatch.withColumn("table_name", F.lit(name)), "table_name"))
-    return reduce(DataFrame.unionByName, frames).select("table_name", "row_count", F.col("mismatched_rows").cast("long"))
+        frames.append(multiset_mismatch(_empty_as_null(read), _empty_as_null(original)).select(
+            F.lit(name).alias("table_name"), F.col("left_rows").cast("long").alias("row_count"),
+            F.col("mismatched_rows").cast("long")))
+    return reduce(DataFrame.unionByName, frames)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from emporium.sources.csv import read_csv_inferred, read_csv_table
+from emporium.sources.csv import ingest_report, read_csv_inferred, read_csv_table
 
 # A made-up review export: columns out of order, an extra column, a comment
 # holding a comma, doubled quotes and a CRLF line break, an empty field.
@@ -55,3 +56,25 @@ def test_strict_and_lenient_conversion(spark, tmp_path):
     rows = read_csv_table(spark, path, "order_items", lenient=True).orderBy("order_id").collect()
     assert rows[0].order_item_id is None and rows[0].price == 1.5
     assert rows[1].order_item_id == 2 and rows[1].price != rows[1].price
+
+
+def test_large_file_without_free_text_is_read_by_several_tasks(spark, tmp_path):
+    lines = "".join(f"{i},-23.5,-46.6,sao paulo,SP\n" for i in range(20_000))
+    header = ("geolocation_zip_code_prefix,geolocation_lat,geolocation_lng,"
+              "geolocation_city,geolocation_state\n")
+    path = write(tmp_path, "geolocation", header + lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        read = read_csv_table(spark, path, "geolocation")
+        assert read.select(F.spark_partition_id()).distinct().count() > 1
+        assert read.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_report_counts_rows_and_differences(spark, tmp_path):
+    path = write(tmp_path, "customers", "customer_id,customer_zip_code_prefix\nc1,1\nc1,1\nc2,2\n")
+    original = read_csv_table(spark, path, "customers").dropDuplicates()
+    report = ingest_report(spark, {"customers": path}, {"customers": original})
+    assert [tuple(r) for r in report.collect()] == [("customers", 3, 1)]

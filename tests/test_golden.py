@@ -9,7 +9,9 @@ from datetime import date, datetime
 
 import pytest
 
+from emporium.operators import exploration
 from emporium.plans import approximate, indicators, marts, quality
+from emporium.plans.inputs import Marketplace
 from emporium.tables import RAW_SCHEMAS
 
 
@@ -108,6 +110,9 @@ def test_exploration(spark, source):
     assert rows(indicators.item_revenue_monthly(spark, source)) == [
         (None, 999.0), ("2020-01", 250.0), ("2020-02", 50.0)]
     assert rows(indicators.order_delay_impact(spark, source)) == [(0, 5.0), (1, 2.0)]
+    m = Marketplace(spark, source)
+    assert rows(exploration.order_delay_impact(m.orders, m.reviews, ("on time", "late"))) == [
+        (0, 5.0, "on time"), (1, 2.0, "late")]
     orphans = {r[0]: r[1:] for r in rows(marts.orphan_rows_report(spark, source))}
     assert orphans["items_without_order"] == (1, 6)
     assert orphans["payments_without_order"] == (1, 4)

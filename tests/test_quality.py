@@ -97,3 +97,11 @@ def test_value_domain_keeps_spacing(spark):
     df = spark.createDataFrame([("4",), (" 4 ",), ("4",), (None,)], "review_score string")
     out = dict(tuple(r) for r in quality.dq_value_domain(df).collect())
     assert out == {"4": 2, " 4 ": 1, None: 1}
+
+
+def test_preview_shows_some_rows_of_each_table(spark):
+    tables = {"a": spark.createDataFrame([(i, None) for i in range(9)], "x int, y string"),
+              "b": spark.createDataFrame([], "z int")}
+    shown = quality.table_preview(tables).collect()
+    assert len(shown) == 5 and {r.table_name for r in shown} == {"a"}
+    assert all('"y":null' in r.row for r in shown)
