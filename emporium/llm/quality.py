@@ -33,9 +33,8 @@ SHARDS = 64
 MAX_ENTRIES = 4_000_000
 # Share of a language's trusted texts that sets its threshold instead of being counted.
 HELD_OUT = 0.2
-# Share of these texts that may lie beyond the threshold, before it is multiplied by the slack.
-TAIL = 0.005
-SLACK = 1.5
+# Share of these texts that lies beyond the threshold.
+TAIL = 0.01
 STRIDE = 1 << 19
 
 
@@ -201,22 +200,21 @@ def with_perplexity(docs: DataFrame, entries: DataFrame, max_entries: int = MAX_
         "doc", F.when(F.length(text) > 0, F.exp(-total / F.length(text))).alias("perplexity"))
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, tail: float = TAIL, slack: float = SLACK,
-                     max_entries: int = MAX_ENTRIES) -> DataFrame:
+def classify_quality(docs: DataFrame, trusted: DataFrame, tail: float = TAIL, max_entries: int = MAX_ENTRIES) -> DataFrame:
     """``doc``, ``perplexity``, ``threshold`` and ``good`` for every row of ``docs`` (text, lang).
 
     ``trusted`` (text, lang) is what the model learns from. A fifth of its texts, chosen
-    by a hash, is held out: a language's threshold is ``slack`` times the quantile
-    1 - ``tail`` of their perplexities, as text that was counted looks better than it
-    is. A language without such texts, or a null one, takes the threshold of all. A
-    null or empty text isn't good. Without held-out text every other text is.
+    by a hash, is held out: a language's threshold is the quantile 1 - ``tail`` of their
+    perplexities, as text that was counted looks better than it is. A language without
+    such texts, or a null one, takes the threshold of all. A null or empty text isn't
+    good. Without held-out text every other text is.
     """
     trusted = trusted.select("text", "lang").where("length(text) > 0")
     held_out = F.pmod(F.xxhash64("text"), F.lit(1000)) < 1000 * HELD_OUT
     entries = fit_entries(trusted.where(~held_out))
     known = stored(with_perplexity(trusted.where(held_out), entries, max_entries)
                    .select("doc.lang", "perplexity"), "trusted-perplexities")
-    limit = slack * F.percentile_approx("perplexity", 1 - tail, 10_000)
+    limit = F.percentile_approx("perplexity", 1 - tail, 10_000)
     limits = known.where("lang is not null").groupBy("lang").agg(limit.alias("own_limit"))
     overall = known.agg(limit.alias("limit"))
     scored = with_perplexity(docs, entries, max_entries).withColumn("lang", F.col("doc.lang"))

@@ -72,3 +72,15 @@ def test_junk_goes_and_clean_text_stays(spark):
     assert [good[i] for i in (1, 2, 3)] == [False, False, False]
     assert all(good[1000 + i] for i in range(50)) and not any(good[2000 + i] for i in range(5))
     assert classify_quality(docs, trusted.limit(0)).where("good").count() == 56
+
+
+def test_text_labelled_bad_goes_and_held_out_good_text_stays(spark):
+    source = data_dir("sf0.1")
+    labels = spark.read.parquet(f"{source}/labels.parquet").where("quality = 0 or toxic = 0")
+    docs = spark.read.parquet(f"{source}/documents.parquet").join(labels.select("doc_id", "quality"), "doc_id")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 10 == 1
+    bad = F.col("quality") == 0
+    judged = classify_quality(docs.where(bad | unseen), docs.where(~bad & ~unseen))
+    kept = {r.quality: r.kept for r in judged.groupBy("doc.quality").agg(F.avg(F.col("good").cast("int")).alias("kept"))
+            .collect()}
+    assert kept[0] < 0.2 and kept[1] > 0.97
