@@ -141,19 +141,20 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit the machines on (text, lang); rows without a text or language are left out.
 
-    Takes about ``texts_per_language`` texts of each language, chosen by a hash of
-    the text, so the same rows are chosen however they are partitioned. Raises
-    ValueError if no labelled text is there.
+    Takes about ``texts_per_language`` different texts of each language, chosen by a
+    hash of the text, so the same ones are chosen however the rows are partitioned.
+    Copies of a text count once. Raises ValueError if no labelled text is there.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = {r["lang"]: r["texts"] for r in texts.collect()}
     if not sizes:
         raise ValueError("no labelled text to learn from")
     languages = tuple(sorted(sizes))
     share = F.lit(0.0)
     for language in languages:
         share = F.when(F.col("lang") == language, min(1.0, texts_per_language / sizes[language])).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     families = {language: family_of(language) for language in languages}
     pairs = [*combinations(sorted(set(families.values())), 2)]
     for family in sorted(set(families.values())):

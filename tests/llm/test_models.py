@@ -41,6 +41,14 @@ def test_one_language_and_none(spark):
         fit_language_model(docs.limit(0))
 
 
+def test_languages_of_mostly_copies_are_learned(spark):
+    texts = [("en", "the thing with the other thing"), ("de", "der Weg und das Haus"), ("fr", "les rues de la ville")]
+    rows = spark.createDataFrame(texts, "lang string, text string")
+    model = fit_language_model(rows.crossJoin(spark.range(20_000)).select("text", "lang"))
+    found = rows.select("lang", language_of(F.col("text"), model)["language"].alias("found")).collect()
+    assert all(r.lang == r.found for r in found)
+
+
 def test_probabilities_sum_to_one(spark):
     entries = fit_entries(spark.createDataFrame([(prose(i, 60),) for i in range(20)], "text string")).toPandas()
     tables = {}
