@@ -28,6 +28,7 @@ FAMILIES = {
     "indo-aryan": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
 }
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 # At most about so many texts of each language are used to fit the machines.
 TEXTS_PER_LANGUAGE = 500
 BUCKETS = 4096
@@ -132,24 +133,28 @@ class LanguageModel:
             own = family == k
             found[own] = np.array(members[name], dtype=object)[language[own]]
             score = np.where(own, score * support, score)
-        letters = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
+        letters = _has_letter(texts).to_numpy(zero_copy_only=False)
         found[~letters] = UNDETERMINED
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.where(letters, score, 0.0))],
                                           names=["language", "score"])
 
 
+class NoLabelledText(ValueError):
+    """There is no text with a language to learn from."""
+
+
 def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit the machines on (text, lang); rows without a text or language are left out.
 
     Takes about ``texts_per_language`` different texts of each language, chosen by a
     hash of the text, so the same ones are chosen however the rows are partitioned.
-    Copies of a text count once. Raises ValueError if no labelled text is there.
+    Copies of a text count once. Raises NoLabelledText if no labelled text is there.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
     sizes = {r["lang"]: r["texts"] for r in texts.collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        raise NoLabelledText("no labelled text to learn from")
     languages = tuple(sorted(sizes))
     share = F.lit(0.0)
     for language in languages:
@@ -182,11 +187,19 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return F.arrow_udf(model.predict, "language string, score double")(text)
 
 
-def drop_unreadable(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, columns unchanged.
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts.fill_null(""), LETTER)
+
+
+def drop_unreadable(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``docs`` whose text has a language; a null ``lang`` becomes the predicted one.
 
     Null texts and texts without any letter go; an uncertain language is no
-    reason to drop a text.
+    reason to drop a text. Without a model ``lang`` stays as it is.
     """
+    if model is None:
+        return docs.where(F.arrow_udf(_has_letter, "boolean")("text"))
     packed = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), model).alias("found"))
-    return packed.where(F.col("found.language") != UNDETERMINED).select("doc.*")
+    lang = F.coalesce("doc.lang", "found.language")
+    return (packed.where(F.col("found.language") != UNDETERMINED)
+            .select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*"))
