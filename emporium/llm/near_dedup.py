@@ -33,8 +33,9 @@ MIN_SIMILARITY = 0.8
 # A pair of similarity 0.8 shares no band key with probability 0.00005.
 BANDS, ROWS = 25, 5
 HASHES = BANDS * ROWS
-# The estimate may lie so many deviations below the wanted similarity.
-DEVIATIONS = 4.0
+# The estimate may lie so many deviations below the wanted similarity; less than
+# one in ten million pairs of that similarity lies further below.
+DEVIATIONS = 6.0
 
 _seeds = np.random.default_rng(20_240_501)
 _FACTORS = _seeds.integers(0, 1 << 32, HASHES, np.uint64).astype(np.uint32) | np.uint32(1)

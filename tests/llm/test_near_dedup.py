@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
+import pytest
+
 from emporium.llm.components import component_labels
-from emporium.llm.near_dedup import drop_near_copies, near_copies
+from emporium.llm.near_dedup import HASHES, _may_be_similar, drop_near_copies, near_copies
 from tests.llm.helpers import SCHEMA, documents, odd_rows, prose
 
 
@@ -67,3 +70,14 @@ def test_component_labels_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     labels = {r.node: r.label for r in component_labels(links).collect()}
     assert labels == {**{i: 0 for i in range(1, 41)}, 101: 100}
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_packed_bits_hardly_ever_rule_out_similar_sets(spark, similarity):
+    rows = [(n, [0] * 4, [(1 << min(n, 60)) - 1, (1 << max(n - 60, 0)) - 1, 0, 0]) for n in range(HASHES - 5)]
+    pairs = spark.createDataFrame(rows, "differing int, a array<long>, b array<long>")
+    allowed = pairs.where(_may_be_similar("a", "b", similarity)).agg({"differing": "max"}).first()[0]
+    # Two bits of a minimum differ in three of four cases where the minima do.
+    differ = (1 - similarity) * 3 / 4
+    missed = sum(math.comb(HASHES, n) * differ**n * (1 - differ)**(HASHES - n) for n in range(allowed + 1, HASHES + 1))
+    assert missed < 1e-7
