@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (decontamination, exact_dedup, language_id, near_dedup, pieces, quality, token_counts,
-                          token_ids)
+from emporium.llm import (decontamination, divergence, exact_dedup, language_id, near_dedup, piecewise_hash, pieces,
+                          quality, ranked_search, token_counts, token_ids)
 from emporium.llm.storage import stored
 from emporium.session import run_folder
 
@@ -83,3 +83,18 @@ def token_id_files(spark: SparkSession, source: str) -> DataFrame:
     folder = run_folder(spark, "token-ids")
     token_ids.write_token_ids(_table(spark, source, "documents"), _tokenizer("word_bpe_49k.json"), folder)
     return token_ids.read_token_ids(spark, folder)
+
+
+def ranked_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.best_documents(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, source: str) -> DataFrame:
+    """Distances between the sources of each language, and the words each source favours."""
+    return divergence.source_divergence(_table(spark, source, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and how alike they are."""
+    return piecewise_hash.edit_tolerance(_table(spark, source, "documents"))
