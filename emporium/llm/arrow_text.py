@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -33,13 +34,12 @@ def in_slices(texts: pa.Array, max_bytes: int = 1 << 22):
 class WordCodes:
     """Encodes words, each distinct one once as long as it is remembered.
 
-    ``encode`` maps a list of words to a list of integer sequences. At most
+    ``encode`` maps a list of words to a list of sequences of 32-bit integers. At most
     ``limit`` words are remembered; then all but those in use are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], dtype=np.int32,
-                 limit: int = 600_000):
-        self.encode, self.dtype, self.limit = encode, np.dtype(dtype), limit
+    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 600_000):
+        self.encode, self.limit = encode, limit
         self.known: dict[str, bytes] = {}
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,10 +49,10 @@ class WordCodes:
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > self.limit:
             self.known = {w: self.known[w] for w in distinct if w in self.known}
-        self.known.update(zip(new, (np.asarray(ids, self.dtype).tobytes() for ids in self.encode(new))))
+        self.known.update(zip(new, [array("i", ids).tobytes() for ids in self.encode(new)]))
         codes = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // self.dtype.itemsize
-        flat, starts = np.frombuffer(b"".join(codes), self.dtype), np.concatenate(([0], np.cumsum(sizes)))
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        flat, starts = np.frombuffer(b"".join(codes), np.int32), np.concatenate(([0], np.cumsum(sizes)))
         at = coded.indices.to_numpy()
         counts = sizes[at]
         ends = np.cumsum(counts)

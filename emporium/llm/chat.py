@@ -84,7 +84,8 @@ def read_back(segments: DataFrame, template: Template = Template()) -> DataFrame
     of the unescaped text under the loss mask. Conversations of any length pass
     through as a stream, one turn at a time.
     """
-    plain = f"(?:[^{template.control[1:]}|\\\\.)*"
+    # Possessive, so that a long text needs no memory to go back to.
+    plain = f"(?:[^{template.control[1:]}++|\\\\.)*+"
     turn = re.compile(f"{re.escape(template.opening)}({plain}){re.escape(template.divider)}({plain}){re.escape(template.end)}", re.S)
 
     def unescaped(text: str) -> str:

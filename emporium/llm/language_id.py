@@ -143,6 +143,14 @@ class NoLabelledText(ValueError):
     """There is no text with a language to learn from."""
 
 
+def fit_if_labelled(labelled: DataFrame) -> LanguageModel | None:
+    """The model of ``fit_language_model``, or none where there is no labelled text."""
+    try:
+        return fit_language_model(labelled)
+    except NoLabelledText:
+        return None
+
+
 def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit the machines on (text, lang); rows without a text or language are left out.
 
@@ -182,8 +190,10 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
                          np.array([fitted[i]["intercept"] for i in range(len(pairs))]))
 
 
-def language_of(text: Column, model: LanguageModel) -> Column:
-    """struct<language, score>: a learned language, or ``und`` with score 0 without any letter."""
+def language_of(text: Column, model: LanguageModel | None) -> Column:
+    """struct<language, score>: a learned language, or ``und`` with score 0 without any letter or model."""
+    if model is None:
+        return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
     return F.arrow_udf(model.predict, "language string, score double")(text)
 
 

@@ -19,12 +19,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.arrow_text import WordCodes, in_slices, white_space_words
+from emporium.llm.arrow_text import in_slices
+from emporium.llm.byte_words import word_table
 from emporium.llm.components import component_labels
 from emporium.llm.storage import stored
 
@@ -42,7 +41,10 @@ _FACTORS = _seeds.integers(0, 1 << 32, HASHES, np.uint64).astype(np.uint32) | np
 _TERMS = _seeds.integers(0, 1 << 32, HASHES, np.uint64).astype(np.uint32)
 _PLACES = _seeds.integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) | np.uint64(1)
 _BAND_FACTORS = _seeds.integers(0, 1 << 63, (BANDS, ROWS), np.uint64) | np.uint64(1)
-_word_hashes = WordCodes(lambda words: [(xxhash.xxh3_64_intdigest(w),) if w else () for w in words], np.uint64)
+_LETTERS = _seeds.integers(0, 1 << 63, 256, np.uint64) | np.uint64(1)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
+# Words are what white space separates, with A-Z in lower case.
+_WORDS = word_table(lambda byte: byte != 0x20 and not 0x09 <= byte <= 0x0D)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -50,16 +52,37 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(28))
 
 
+def _word_hashes(text: bytes, size: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word and where it starts; made from about ``size`` bytes at a time."""
+    hashes, places, start = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        data = np.frombuffer(text, np.uint8, end - start, start)
+        inside = data != 0x20
+        first = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+        if len(first):
+            data, lengths = data[first[0]:], np.diff(np.append(first, len(data)))
+            place = np.arange(len(data), dtype=np.int32) - np.repeat((first - first[0]).astype(np.int32), lengths)
+            powers = np.cumprod(np.full(lengths.max(), _STEP))
+            values = _LETTERS[data] * powers[place]
+            values[data == 0x20] = 0
+            hashes.append(_mixed(np.add.reduceat(values, first - first[0])))
+            places.append(first + start)
+        start = end
+    return np.concatenate(hashes), np.concatenate(places)
+
+
 def shingle_sets(texts: pa.Array):
     """Per text, the sorted distinct hashes of its five-word shingles.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case.
     Fewer than five words are one shingle; without words the set is empty.
     """
-    for part in in_slices(pc.ascii_lower(texts.fill_null(""))):
-        words, word_starts = white_space_words(part)
-        hashes, counts = _word_hashes(words)
-        starts = np.concatenate(([0], np.cumsum(counts)))[word_starts]
+    for part in in_slices(texts.fill_null("")):
+        rows = part.cast(pa.binary()).to_pylist()
+        hashes, places = _word_hashes(b" ".join(rows).translate(_WORDS))
+        starts = np.searchsorted(places, np.cumsum([0, *(len(row) + 1 for row in rows)]))
         padded = np.concatenate((hashes, np.zeros(SHINGLE_WORDS, np.uint64)))
         joined = np.zeros(len(hashes), np.uint64)
         for i, factor in enumerate(_PLACES):

@@ -6,6 +6,9 @@ symbols in order are the signature. The number of zero bits, which sets the mean
 of chunks, follows the length of the text; a fingerprint has the signature for it and
 that for chunks twice as long, so texts of up to twice the length can be compared:
 by the edit distance of the signatures that have the same chunk size.
+
+Texts that repeat one line for pages may have no cut in it, or the same few chunks all
+over. So a chunk ends at a greatest size, and a symbol is listed a few times at most.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from emporium.llm.storage import stored
 WINDOW = 7
 # Chunks that a signature has on average, at least; up to twice as many.
 CHUNKS = 48
+# The size of a chunk in mean sizes, and how often a symbol is listed.
+LARGEST_CHUNK = 6
+REPEATS = 16
 SLICE_BYTES = 1 << 21
 
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -48,36 +54,48 @@ def _chunk_bits(size: int) -> int:
     return max(0, (size // CHUNKS).bit_length() - 1)
 
 
-def _cuts(text: bytes, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash at every cut and the sum of hashes up to there; the text's end is the last cut."""
-    least = np.uint32((1 << bits) - 1)
+def _with_longest(cuts: np.ndarray, last: int, size: int, longest: int) -> np.ndarray:
+    """``cuts`` and further ones, so that none of the chunks from ``last`` to ``size`` is longer than ``longest``."""
+    before = np.concatenate(([last], cuts))
+    more = (np.diff(np.append(before, size)) - 1) // longest
+    nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    return np.sort(np.concatenate((cuts, np.repeat(before, more) + nth * longest)))
+
+
+def _chunk_sums(text: bytes, bits: int) -> list[np.ndarray]:
+    """The sum of hashes up to each cut and the end, for chunks of ``bits`` and of one bit more."""
     # Bytes before the text count as zeros, so that the first window ends at its first byte.
     data = np.frombuffer(bytes(WINDOW - 1) + text, np.uint8)
-    hashes, sums, before = [], [], np.uint64(0)
+    sizes, last, before = (bits, bits + 1), [-1, -1], np.uint64(0)
+    sums: list[list[np.ndarray]] = [[], []]
     for start in range(0, len(text), SLICE_BYTES):
         part = _window_hashes(data[start:start + SLICE_BYTES + WINDOW - 1])
         total = np.cumsum(part, dtype=np.uint64) + before
-        at = np.flatnonzero((part & least) == 0)
-        hashes.append(part[at])
-        sums.append(total[at])
+        for i, size in enumerate(sizes):
+            cuts = np.flatnonzero((part & np.uint32((1 << size) - 1)) == 0)
+            cuts = _with_longest(cuts, last[i], len(part), LARGEST_CHUNK << size)
+            sums[i].append(total[cuts])
+            last[i] = (cuts[-1] if len(cuts) else last[i]) - len(part)
         before = total[-1]
-    return np.concatenate([*hashes, np.zeros(1, np.uint32)]), np.concatenate([*sums, np.array([before], np.uint64)])
+    return [np.concatenate([*some, np.array([before], np.uint64)]) for some in sums]
 
 
 def _signature(sums: np.ndarray) -> str:
     """Two characters per chunk, from the sum of the hashes in it."""
     chunks = np.diff(sums, prepend=np.uint64(0))
     chunks = chunks[chunks != 0] * np.uint64(0x9E3779B97F4A7C15)
-    return "".join(_PAIRS[(chunks >> np.uint64(52)).astype(np.int64)])
+    symbols = (chunks >> np.uint64(52)).astype(np.int64)
+    order = np.argsort(symbols, kind="stable")
+    grouped = symbols[order]
+    earlier = np.arange(len(order)) - np.searchsorted(grouped, grouped)
+    return "".join(_PAIRS[symbols[np.sort(order[earlier < REPEATS])]])
 
 
 def fingerprint_of(text: str | None) -> str:
     """``bits:signature:signature``; null counts as empty, and an empty text has ``0::``."""
     data = (text or "").encode()
     bits = _chunk_bits(len(data))
-    hashes, sums = _cuts(data, bits)
-    coarse = (hashes & np.uint32((2 << bits) - 1)) == 0
-    return f"{bits}:{_signature(sums)}:{_signature(sums[coarse])}"
+    return ":".join([str(bits), *map(_signature, _chunk_sums(data, bits))])
 
 
 def _common_symbols(a: list[str], b: list[str]) -> int:

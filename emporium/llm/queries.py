@@ -52,9 +52,9 @@ def piece_ids(spark: SparkSession, source: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
-    """Predicted language of every document, learned from two thirds of the labelled ones."""
+    """Predicted language of every document, learned from two thirds of the labelled ones; ``und`` if none is."""
     docs = _table(spark, source, "documents")
-    model = language_id.fit_language_model(docs.where(_remainder() != 1))
+    model = language_id.fit_if_labelled(docs.where(_remainder() != 1))
     found = docs.select("doc_id", language_id.language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", F.coalesce(_remainder() == 1, F.lit(False)).alias("held_out"),
                         F.col("found.language").alias("lang_pred"), "found.score")

@@ -7,7 +7,8 @@ bits set before it. A directory with the bits set before every 64th position mak
 that number one lookup and one count, so any id can be read without decoding others.
 
 A file is a Parquet table of segments in ascending order of their first token,
-each with the codes of some whole documents.
+each with the codes of some whole documents and the number of ids before them in
+the same part. The start of any document so needs only one total for each part.
 """
 
 from __future__ import annotations
@@ -169,7 +170,7 @@ def write_token_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int =
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = 0
+        before = 0
         for batch in batches:
             ids_of, first = batch.column("doc_id"), 0
             for texts in in_slices(batch.column("text"), SEGMENT_BYTES):
@@ -177,16 +178,16 @@ def write_token_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int =
                 closed = np.insert(ids, starts[1:], end_id)
                 lengths = np.diff(starts) + 1
                 yield pa.RecordBatch.from_pydict({
-                    "number": pa.array([number], pa.int32()),
+                    "before": pa.array([before], pa.int64()),
                     "doc_ids": pa.array([ids_of.slice(first, len(texts)).to_pylist()], pa.list_(pa.int64())),
                     "lengths": pa.array([lengths], pa.list_(pa.int64())),
                     "codes": pa.array([pack(closed)], pa.binary())})
                 first += len(texts)
-                number += 1
+                before += len(closed)
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    (ordered.mapInArrow(segments, "number int, doc_ids array<long>, lengths array<long>, codes binary")
+    (ordered.mapInArrow(segments, "before long, doc_ids array<long>, lengths array<long>, codes binary")
      .withColumn("part", F.spark_partition_id())
      .write.option("compression", "zstd").option("parquet.block.size", 1 << 25).parquet(folder))
 
@@ -206,19 +207,16 @@ def read_token_ids(spark: SparkSession, folder: str) -> DataFrame:
                 ids = PackedIds(batch.column("codes")[row].as_py()).all().astype("<u4")
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array(np.full(len(ends), batch.column("part")[row].as_py()), pa.int32()),
-                    "number": pa.array(np.full(len(ends), batch.column("number")[row].as_py()), pa.int32()),
                     "doc_id": batch.column("doc_ids")[row].values,
-                    "before": pa.array(ends - lengths),
+                    "before": pa.array(ends - lengths + batch.column("before")[row].as_py()),
                     "n_tokens": pa.array(lengths),
                     "ids_crc32": pa.array([zlib.crc32(ids[e - n:e]) for e, n in zip(ends, lengths)], pa.int64())})
 
     files = spark.read.parquet(folder)
-    sizes = files.select("part", "number", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    # Offsets of segments within their part, then of the parts, of which there are few.
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
-    part_starts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
-    starts = (sizes.withColumn("inner", F.sum("n").over(Window.partitionBy("part").orderBy("number")) - F.col("n"))
-              .join(part_starts, "part").select("part", "number", (F.col("part_start") + F.col("inner")).alias("first")))
-    return (files.mapInArrow(documents, "part int, number int, doc_id long, before long, n_tokens long, ids_crc32 long")
-            .join(starts, ["part", "number"])
-            .select("doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))
+    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
+    parts = files.groupBy("part").agg(F.max(F.col("before") + size).alias("n"))
+    starts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
+    # One row for each part of the files, so every task can hold them.
+    return (files.mapInArrow(documents, "part int, doc_id long, before long, n_tokens long, ids_crc32 long")
+            .join(F.broadcast(starts), "part")
+            .select("doc_id", (F.col("part_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))

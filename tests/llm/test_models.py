@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.llm.language_id import drop_unreadable, fit_language_model, language_of
-from emporium.llm.quality import BITS, ORDER, ShardTables, classify_quality, fit_entries, with_perplexity
+from emporium.llm.quality import BITS, ORDER, TAIL, ShardTables, classify_quality, fit_entries, with_perplexity
 from tests.conftest import data_dir
 from tests.llm.helpers import documents, odd_rows, prose
 
@@ -39,6 +39,7 @@ def test_one_language_and_none(spark):
     assert [r[0] for r in docs.select(language_of(F.col("text"), model)["language"]).collect()] == ["en", "und", "en"]
     with pytest.raises(ValueError):
         fit_language_model(docs.limit(0))
+    assert {tuple(r[0]) for r in docs.select(language_of(F.col("text"), None)).collect()} == {("und", 0.0)}
 
 
 def test_languages_of_mostly_copies_are_learned(spark):
@@ -72,14 +73,17 @@ def test_passes_over_shards_add_up(spark, given):
 
 
 def test_junk_goes_and_clean_text_stays(spark):
-    trusted = documents(spark, [(i, prose(i, 200), "en") for i in range(200)])
+    trusted = documents(spark, [(i, prose(i, 200), "en") for i in range(2000)])
     # Made-up junk: symbols between shouted letters.
-    docs = documents(spark, [*odd_rows()[:3], *[(1000 + i, prose(5000 + i, 150), "en") for i in range(50)],
-                             *[(2000 + i, "QX!!## ZK%% " * (20 + i), None) for i in range(5)]])
+    docs = documents(spark, [*odd_rows()[:3], *[(10_000 + i, prose(5000 + i, 200), "en") for i in range(400)],
+                             *[(20_000 + i, "QX!!## ZK%% " * (20 + i), None) for i in range(5)]])
     good = {r.doc_id: r.good for r in classify_quality(docs, trusted).select("doc.doc_id", "good").collect()}
     assert [good[i] for i in (1, 2, 3)] == [False, False, False]
-    assert all(good[1000 + i] for i in range(50)) and not any(good[2000 + i] for i in range(5))
-    assert classify_quality(docs, trusted.limit(0)).where("good").count() == 56
+    assert not any(good[20_000 + i] for i in range(5))
+    # The threshold is a quantile, so a share of clean text lies beyond it. Four deviations of that share are allowed.
+    lost = 400 - sum(good[10_000 + i] for i in range(400))
+    assert lost <= 400 * TAIL + 4 * math.sqrt(400 * TAIL)
+    assert classify_quality(docs, trusted.limit(0)).where("good").count() == 406
 
 
 def test_text_labelled_bad_goes_and_held_out_good_text_stays(spark):

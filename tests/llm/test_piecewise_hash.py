@@ -25,6 +25,15 @@ def test_lengths_may_differ_by_a_chunk_size():
     assert fingerprint_of(None) == fingerprint_of("") == "0::" and likeness_of("0::", fingerprint_of("a")) == 0.0
 
 
+@pytest.mark.parametrize("line", ["one short line ", "x", "a longer line that says the same again and again, "])
+def test_texts_that_repeat_a_line(line):
+    text = line * 3000
+    own = fingerprint_of(text)
+    assert len(own) < 2000
+    assert likeness_of(own, fingerprint_of(text[:len(text) * 2 // 3] + prose(5, len(text) // 30))) > 0.1
+    assert likeness_of(own, fingerprint_of(prose(6, len(text) // 6))) < 0.1
+
+
 def test_edit_distance_equals_the_plain_table():
     for seed in range(30):
         a, b = prose(seed, 30).split(), prose(seed + 100, 25 + seed).split()
