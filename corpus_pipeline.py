@@ -17,11 +17,7 @@ from emporium.llm.storage import stored
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts and those without letters; name the language of the others where it is missing."""
-    try:
-        model = language_id.fit_language_model(docs)
-    except language_id.NoLabelledText:
-        model = None
-    return language_id.drop_unreadable(docs, model)
+    return language_id.drop_unreadable(docs, language_id.fit_if_labelled(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
