@@ -189,16 +189,21 @@ def _further_links(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, group
                .withColumn("label", F.coalesce("label", "node")))
     mixed = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     members = stored(members.join(mixed.select("key"), "key", "left_semi")
-                     .join(nodes.select("node", "bits"), "node"), "mixed-groups")
-    other = members.select("key", F.col("label").alias("other_label"), F.col("bits").alias("others"))
+                     .join(nodes.select("node", "bits", "keys"), "node"), "mixed-groups")
+    other = members.select(F.col("key").alias("other_key"), F.col("label").alias("other_label"), F.col("bits").alias("others"),
+                           F.col("keys").alias("other_keys"))
+    # Members that share several keys are compared under the first of them alone.
+    first_shared = F.get(F.array_intersect("keys", "other_keys"), F.lit(0))
     # A semi-join gives each member once, however many partners are possible.
-    open_ = stored(members.join(other, (members["key"] == other["key"]) & (F.col("label") != F.col("other_label"))
-                                & _may_be_similar("bits", "others", min_similarity), "left_semi"), "open-members")
+    open_ = stored(members.join(other, (F.col("key") == F.col("other_key")) & (F.col("label") != F.col("other_label"))
+                                & _may_be_similar("bits", "others", min_similarity)
+                                & (F.col("key") == first_shared), "left_semi"), "open-members")
     sets = _full_sets(docs, sketches, open_.select("node").distinct())
     full = stored(open_.join(sets, "node"), "open-sets")
     right = full.select(*[F.col(c).alias(f"other_{c}") for c in full.columns])
     return (full.join(right, (F.col("key") == F.col("other_key")) & (F.col("label") < F.col("other_label"))
                       & _may_be_similar("bits", "other_bits", min_similarity)
+                      & (F.col("key") == first_shared)
                       & _are_similar("shingles", "other_shingles", min_similarity))
             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
 
