@@ -24,20 +24,24 @@ def _zero_if_missing(column: str) -> F.Column:
     return F.when(c.isNull() | F.isnan(c), F.lit(0.0)).otherwise(c)
 
 
-def order_rules(orders: DataFrame) -> DataFrame:
-    """The rules clean_orders applies after deduplication: ids, status default, dates."""
+def possible_dates() -> F.Column:
+    """Whether an order's dates can have happened; null where a date to compare with is missing."""
     delivered = F.col("order_delivered_customer_date")
     purchased = F.col("order_purchase_timestamp")
     approved = F.col("order_approved_at")
-    possible = (
+    return (
         (delivered.isNull()
          | ((delivered >= purchased) & (delivered >= F.col("order_delivered_carrier_date"))))
         & (approved.isNull() | (approved >= purchased))
     )
+
+
+def order_rules(orders: DataFrame) -> DataFrame:
+    """The rules clean_orders applies after deduplication: ids, status default, dates."""
     return (orders
             .where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
             .withColumn("order_status", F.coalesce(F.col("order_status"), F.lit(UNKNOWN)))
-            .where(possible))
+            .where(possible_dates()))
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:

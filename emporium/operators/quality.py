@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.measures import lenient_int, percent
@@ -103,6 +103,19 @@ def table_preview(tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
         for name, df in tables.items()])
 
 
+def table_rows(tables: Mapping[str, DataFrame], rows: int = 5) -> DataFrame:
+    """Up to ``rows`` rows of every table, one row per value: table_name, row_number, column_name, value as text."""
+    frames = []
+    for name, df in tables.items():
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), _quoted(c).cast("string").alias("value"))
+                           for c in df.columns])
+        number = F.row_number().over(Window.orderBy("_id"))
+        frames.append(df.limit(rows).select(values.alias("values"), F.monotonically_increasing_id().alias("_id"))
+                      .select(F.lit(name).alias("table_name"), number.alias("row_number"), F.explode("values").alias("v"))
+                      .select("table_name", "row_number", "v.*"))
+    return _union(frames)
+
+
 def dq_duplicate_keys(tables: Mapping[str, DataFrame],
                       keys: Mapping[str, Sequence[str]] = LOGICAL_KEYS) -> DataFrame:
     """Rows minus distinct logical-key values per table; null counts as a value."""

@@ -1,4 +1,4 @@
-"""Review text analysis: word frequencies per score."""
+"""Review text analysis: word frequencies per score, and comments that recur."""
 
 from __future__ import annotations
 
@@ -58,3 +58,21 @@ def review_answer_delay(reviews: DataFrame) -> DataFrame:
                     percent(F.col("_quick"), F.col("answered"), 2).alias("within_2_days_pct"),
                     "answered_before_creation")
             .orderBy("review_score"))
+
+
+def repeated_comments(reviews: DataFrame) -> DataFrame:
+    """Comments found on at least two orders, with their number of reviews and orders.
+
+    Comments are the same if they differ only in case and white space. Only a hash of
+    each comment is shuffled to find those that recur; the full text follows for these alone.
+    """
+    comment = F.trim(F.regexp_replace(F.lower("review_comment_message"), "[ \\t\\r\\n]+", " "))
+    written = reviews.select("order_id", comment.alias("comment")).where(F.col("comment") != "")
+    hashed = written.withColumn("_hash", F.xxhash64("comment"))
+    recurring = (hashed.groupBy("_hash").agg(F.min("order_id").alias("_low"), F.max("order_id").alias("_high"))
+                 .where("_low <> _high").select("_hash"))
+    # Counted per order first, so that a comment on very many orders is summed before it shuffles.
+    return (hashed.join(recurring, "_hash", "left_semi")
+            .groupBy("comment", "order_id").agg(F.count(F.lit(1)).alias("_reviews"))
+            .groupBy("comment").agg(F.sum("_reviews").alias("reviews"), F.count(F.lit(1)).alias("orders"))
+            .where("orders >= 2"))

@@ -602,6 +602,58 @@ def _count_of(name: str, statement: str, label_columns: str) -> str:
     return f"SELECT {label_columns}, CAST(count(*) AS BIGINT) AS row_count FROM ({statement}) AS {name}"
 
 
+_PURCHASES = """
+purchases AS (SELECT o.order_id, c.customer_unique_id, o.order_purchase_timestamp
+              FROM silver_orders o JOIN silver_customers c ON o.customer_id = c.customer_id
+              WHERE o.order_purchase_timestamp IS NOT NULL)"""
+BUYER_COHORT_RETENTION = _with("").rstrip() + "," + _PURCHASES + f""",
+active AS (SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+           FROM purchases),
+cohorts AS (SELECT *, min(month) OVER (PARTITION BY customer_unique_id) AS cohort_month FROM active),
+counts AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+                  count(*) AS buyers FROM cohorts GROUP BY 1, 2)
+SELECT c.*, {_half_up('100 * c.buyers', 's.buyers', 2)} AS retention_pct
+FROM counts c JOIN counts s ON c.cohort_month = s.cohort_month AND s.months_since = 0"""
+BUYER_RFM_SCORES = _with("").rstrip() + "," + _PURCHASES + """,
+spent AS (SELECT order_id, sum(CAST(price AS DECIMAL(20,8))) AS spent FROM silver_items GROUP BY 1),
+persons AS (SELECT customer_unique_id, CAST(max(order_purchase_timestamp) AS DATE) AS last_purchase, count(*) AS orders,
+                   CAST(round(coalesce(sum(spent), 0), 2) AS DOUBLE) AS spent
+            FROM purchases LEFT JOIN spent USING (order_id) GROUP BY 1)
+SELECT *,
+       CAST(1 + (5 * (rank() OVER (ORDER BY last_purchase) - 1)) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY orders) - 1)) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY spent) - 1)) // count(*) OVER () AS INTEGER) AS value_score
+FROM persons"""
+CATEGORIES_BOUGHT_TOGETHER = _with("").rstrip() + """,
+held AS (SELECT DISTINCT i.order_id, p.product_category_name AS category
+         FROM silver_items i JOIN silver_products p ON i.product_id = p.product_id
+         WHERE p.product_category_name <> 'unknown'),
+sizes AS (SELECT category, count(*) AS n FROM held GROUP BY 1)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS orders_together,
+       count(*) * (SELECT count(DISTINCT order_id) FROM held) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.category < b.category
+JOIN sizes x ON x.category = a.category JOIN sizes y ON y.category = b.category
+GROUP BY 1, 2"""
+PAYMENT_RECONCILIATION = _with("").rstrip() + """,
+billed AS (SELECT order_id, round(sum(CAST(price AS DECIMAL(20,8)) + CAST(freight_value AS DECIMAL(20,8))), 2) AS t
+           FROM silver_items GROUP BY 1),
+paid AS (SELECT order_id, round(sum(CAST(payment_value AS DECIMAL(20,8))), 2) AS t FROM silver_payments GROUP BY 1)
+SELECT coalesce(b.order_id, p.order_id) AS order_id, CAST(b.t AS DOUBLE) AS items_total,
+       CAST(p.t AS DOUBLE) AS paid_total, CAST(coalesce(p.t, 0) - coalesce(b.t, 0) AS DOUBLE) AS difference
+FROM billed b FULL JOIN paid p ON b.order_id = p.order_id
+WHERE coalesce(p.t, 0) <> coalesce(b.t, 0)"""
+SELLER_REVENUE_CONCENTRATION = _with("", marts=True).rstrip() + f""",
+sums AS (SELECT seller_id, round(sum(CAST(price AS DECIMAL(20,8))), 2) AS ca FROM mart_sales GROUP BY 1),
+ranked AS (SELECT row_number() OVER by_ca AS seller_rank, seller_id, ca,
+                  CAST(100 * sum(ca) OVER by_ca AS BIGINT) AS down_to, CAST(100 * sum(ca) OVER () AS BIGINT) AS total
+           FROM sums WINDOW by_ca AS (ORDER BY ca DESC, seller_id ROWS UNBOUNDED PRECEDING))
+SELECT seller_rank, seller_id, CAST(ca AS DOUBLE) AS ca, {_half_up('100 * down_to', 'total', 2)} AS cumulative_pct
+FROM ranked"""
+REVIEW_REPEATED_COMMENTS = _with("""
+SELECT trim(regexp_replace(lower(review_comment_message), '[ \\t\\r\\n]+', ' ', 'g')) AS comment,
+       count(*) AS reviews, count(DISTINCT order_id) AS orders
+FROM silver_reviews GROUP BY 1 HAVING comment <> '' AND orders >= 2""")
+
 _RAW_TABLES = list(RAW_SCHEMAS)
 _SILVER_OF = {"market_orders": ("orders", "silver_orders"),
               "customers": ("customers", "silver_customers"),

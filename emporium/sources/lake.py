@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Storage layers, and the area for run reports such as the quality report.
-LAYERS = ("bronze", "silver", "gold", "reports")
+# Storage layers, the area for run reports such as the quality report, and rows that cleaning rejected.
+LAYERS = ("bronze", "silver", "gold", "reports", "quarantine")
 
 
 @dataclass(frozen=True)
