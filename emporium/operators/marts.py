@@ -17,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.operators.skew import hot_keys, salted_join
-
 ITEMS_BASE_COLUMNS = (
     "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price",
     "freight_value", "customer_id", "order_status", "order_purchase_timestamp",
@@ -49,6 +47,15 @@ GEO_COLUMNS = (
 )
 
 
+def shuffled_anew(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with its key computed again, so that a join on the key shuffles ``df`` right below the join.
+
+    Adaptive execution can split a hot key's partition only there. A cleaned table is
+    already partitioned by its key, and would otherwise be joined as it lies.
+    """
+    return df.withColumn(key, F.concat(F.col(key), F.lit("")))
+
+
 def items_base(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame,
                customers: DataFrame, translation: DataFrame) -> DataFrame:
     """Each silver item with its order, product, seller, customer and English category.
@@ -57,20 +64,15 @@ def items_base(items: DataFrame, orders: DataFrame, products: DataFrame, sellers
     join, so an untranslated category keeps its item once with a null name and
     a category with two names gives two rows.
 
-    The product and seller joins are skew prone (one seller can hold a large
-    share of the items), so they are salted joins: a product or seller with very
-    many items is spread over several tasks.
+    One seller or product can hold a large share of the items. Adaptive execution
+    splits the partition of such a key over several tasks; the order join comes last,
+    so the table leaves hash-partitioned by order.
     """
     orders_with_customer = orders.join(customers, "customer_id", "inner")
-    # Both hot-key tables are counted from the item rows themselves, so the
-    # seller count does not recompute the product join.
-    with_product = salted_join(items, products, "product_id", "inner",
-                               hot=hot_keys(items, "product_id"))
-    with_order = (salted_join(with_product, sellers, "seller_id", "inner",
-                              hot=hot_keys(items, "seller_id"))
-                  .join(orders_with_customer, "order_id", "inner"))
-    return (salted_join(with_order, translation, "product_category_name", "left",
-                        hot=hot_keys(products, "product_category_name"))
+    categorised = products.join(translation, "product_category_name", "left")
+    return (items.join(shuffled_anew(categorised, "product_id"), "product_id", "inner")
+            .join(shuffled_anew(sellers, "seller_id"), "seller_id", "inner")
+            .join(orders_with_customer, "order_id", "inner")
             .select(*ITEMS_BASE_COLUMNS))
 
 
@@ -110,18 +112,12 @@ def mart_payments(payments: DataFrame, orders: DataFrame, customers: DataFrame)
                     "customer_state"))
 
 
-def mart_geo(base: DataFrame, geolocation: DataFrame, customers: DataFrame) -> DataFrame:
-    """Geography mart: item rows with the mean coordinates of each group of the customer's zip.
-
-    A zip with very many items is salted, so it does not load one task. Such zips
-    are found from ``customers``, who have one id per order, not from the joined items.
-    """
+def mart_geo(base: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Geography mart: item rows with the mean coordinates of each group of the customer's zip."""
     places = geolocation.select(
         F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
         "geolocation_lat", "geolocation_lng")
-    return (salted_join(base.select(*GEO_COLUMNS, "customer_zip_code_prefix"), places,
-                        "customer_zip_code_prefix", "left",
-                        hot=hot_keys(customers, "customer_zip_code_prefix"))
+    return (base.select(*GEO_COLUMNS, "customer_zip_code_prefix").join(places, "customer_zip_code_prefix", "left")
             .select(*GEO_COLUMNS, "geolocation_lat", "geolocation_lng"))
 
 
@@ -142,13 +138,11 @@ def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 def products_with_sales(products: DataFrame, items: DataFrame) -> DataFrame:
     """Every silver product with the price of each sold item; unsold products once.
 
-    Built as sold items joined to their product (a salted join, since one
-    product can hold many items) plus the products no item names, found
+    Built as sold items joined to their product plus the products no item names, found
     against the distinct sold product ids.
     """
     catalogue = products.select("product_id", "product_category_name")
-    sold = (salted_join(items.select("product_id", "price"), catalogue, "product_id", "inner",
-                        hot=hot_keys(items, "product_id"))
+    sold = (items.select("product_id", "price").join(shuffled_anew(catalogue, "product_id"), "product_id", "inner")
             .select("product_id", "product_category_name", "price"))
     unsold = (catalogue.join(items.select("product_id").distinct(), "product_id", "left_anti")
               .select("product_id", "product_category_name",

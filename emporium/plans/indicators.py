@@ -77,7 +77,7 @@ def status_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def score_by_category(spark: SparkSession, source: str) -> DataFrame:
     """The ten English categories with the best mean review score."""
-    m = Marketplace(spark, source)
+    m = Marketplace(spark, source).with_stored_items()
     return ind.score_by_category(m.delivery, m.sales)
 
 
@@ -93,13 +93,13 @@ def revenue_by_seller_state(spark: SparkSession, source: str) -> DataFrame:
 
 def state_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Per customer state: revenue, items, delivered rows, lead time, late rate, score."""
-    m = Marketplace(spark, source)
+    m = Marketplace(spark, source).with_stored_items()
     return ind.state_scorecard(m.sales, m.delivery)
 
 
 def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Per seller: revenue, items, orders, late rate and mean score."""
-    m = Marketplace(spark, source)
+    m = Marketplace(spark, source).with_stored_items()
     return ind.seller_scorecard(m.sales, m.delivery)
 
 

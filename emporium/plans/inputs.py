@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import cleaning, marts
-from emporium.session import shared_dir
+from emporium.session import run_folder, shared_dir
 from emporium.sources.lake import Lake
 from emporium.sources.raw import read_raw
 from emporium.tables import RAW_TABLES
@@ -100,7 +100,14 @@ class Marketplace:
 
     @cached_property
     def geo(self) -> DataFrame:
-        return marts.mart_geo(self.items_base, self.geolocation, self.customers)
+        return marts.mart_geo(self.items_base, self.geolocation)
+
+    def with_stored_items(self) -> Marketplace:
+        """Store the item rows once, with the columns that the sales and delivery marts read."""
+        folder = run_folder(self.spark, "items-base")
+        marts.mart_sales(self.items_base).write.parquet(folder)
+        self.items_base = self.spark.read.parquet(folder)
+        return self
 
     def marts(self) -> dict[str, DataFrame]:
         """The marts the indicators read, by role."""

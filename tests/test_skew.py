@@ -1,4 +1,4 @@
-"""Salted joins: same rows as the plain join, and a hot key spread over several tasks."""
+"""Joins with a hot key: spread over several tasks, and the same rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.operators.skew import hot_keys, salted_join
+from emporium.operators.marts import shuffled_anew
+from emporium.plans import indicators, marts
+from emporium.plans.reference_sql import REFERENCE_SQL
+from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 
 @contextmanager
@@ -26,89 +29,45 @@ def settings(spark, **conf):
                 spark.conf.set(k, v)
 
 
-@pytest.fixture()
-def tables(spark):
-    # Made-up facts: one seller holds a third of the rows, some rows lack a seller.
-    rows = [(i, "hot" if i % 3 == 0 else (None if i % 17 == 0 else f"s{i % 40}"), float(i))
-            for i in range(3000)]
-    fact = spark.createDataFrame(rows, "item int, seller_id string, price double")
-    dim = spark.createDataFrame([(f"s{i}", f"state{i % 5}") for i in range(35)] + [("hot", "SP")],
-                                "seller_id string, seller_state string")
-    return fact, dim
+# As on large tables: no side is small enough to send whole, and a few rows make a partition large.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def test_hot_keys_are_bounded_by_their_share(spark, tables):
-    fact, _ = tables
-    assert [tuple(r) for r in hot_keys(fact, "seller_id", rows_per_bucket=100).collect()] == [
-        ("hot", 10)]
-    assert hot_keys(fact, "seller_id", rows_per_bucket=2000).count() == 0
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_plain_join(spark, tables, how):
-    fact, dim = tables
-    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        salted = salted_join(fact, dim, "seller_id", how, rows_per_bucket=100)
-        plan = salted._jdf.queryExecution().executedPlan().toString()
-        assert "_bucket" in plan and "SortMergeJoin" in plan
-        got = Counter(tuple(r) for r in salted.collect())
-    expected = Counter(tuple(r) for r in fact.join(dim, "seller_id", how).collect())
-    assert got == expected
-    assert salted.columns == fact.join(dim, "seller_id", how).columns
-
-
-def test_hot_key_spreads_over_tasks(spark, tables):
-    fact, dim = tables
-    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1",
-                            "spark.sql.adaptive.enabled": "false",
-                            "spark.sql.shuffle.partitions": "16"}):
-        joined = salted_join(fact, dim, "seller_id", "inner", rows_per_bucket=100)
-        tasks = (joined.where(F.col("seller_id") == "hot")
-                 .select(F.spark_partition_id().alias("p")).distinct().count())
-    assert tasks > 4
-
-
-def test_a_key_can_have_any_number_of_buckets(spark):
-    fact = spark.range(3000).select(F.lit("hot").alias("seller_id"), "id")
-    assert hot_keys(fact, "seller_id", rows_per_bucket=2).first()["_buckets"] == 1500
-
-
-def test_rows_without_a_key_spread_over_tasks(spark):
-    fact = spark.range(2000).select(F.when(F.col("id") < 0, "a").alias("seller_id"), "id")
-    dim = spark.createDataFrame([("a", 1)], "seller_id string, x int")
-    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1",
-                            "spark.sql.adaptive.enabled": "false",
-                            "spark.sql.shuffle.partitions": "16"}):
-        joined = salted_join(fact, dim, "seller_id", "left")
-        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 2000 and len(sizes) == 16 and max(sizes) < 400
-
-
-def test_small_dimension_is_sent_whole_at_run_time(spark, tables):
-    fact, dim = tables
-    joined = salted_join(fact, dim, "seller_id", rows_per_bucket=100)
-    joined.collect()
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-
-
-SALTED_REPORTS = ["items_base", "mart_geo", "mart_delivery", "top_sellers", "top_categories",
-                  "score_by_category", "state_scorecard", "revenue_by_seller_state",
-                  "products_with_sales", "delivery_distance_bands"]
-
-
-@pytest.mark.parametrize("name", SALTED_REPORTS)
-def test_reports_with_salted_hot_keys_match_reference_sql(spark, name):
-    from emporium.plans import indicators, marts
-    from emporium.plans.reference_sql import REFERENCE_SQL
-    from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+def test_hot_key_is_spread_over_tasks(spark, how):
+    # Made-up items: one seller holds a third of them.
+    items = spark.range(0, 60_000, 1, 12).select(
+        "id", F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 4000)).alias("seller_id"))
+    sellers = items.select("seller_id").distinct().withColumn("seller_state", F.lit("SP"))
+    with settings(spark, **AT_SCALE):
+        joined = items.join(shuffled_anew(sellers, "seller_id"), "seller_id", how).withColumn("task", F.spark_partition_id())
+        rows = joined.collect()
+        assert "SortMergeJoin(skew=true)" in plan(joined)
+    per_task = Counter(row.task for row in rows if row.seller_id == "hot")
+    assert sum(per_task.values()) == 20_000 and len(per_task) > 4 and max(per_task.values()) < 8_000
 
+
+REPORTS = ["items_base", "mart_geo", "mart_delivery", "top_sellers", "top_categories", "score_by_category",
+           "state_scorecard", "revenue_by_seller_state", "products_with_sales", "delivery_distance_bands"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_planned_as_at_scale_match_reference_sql(spark, name):
     source = data_dir("sf0.01")
     report = getattr(marts, name, None) or getattr(indicators, name)
-    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1",
-                            "emporium.skew.rowsPerBucket": "40"}):
+    with settings(spark, **AT_SCALE):
         df = report(spark, source)
-        assert "_bucket" in df._jdf.queryExecution().executedPlan().toString()
         actual = rows_of_spark(df)
+        if name == "items_base":
+            assert "SortMergeJoin(skew=true)" in plan(df)
     con = duck(source)
     expected = rows_of_duck(con, REFERENCE_SQL[name])
     con.close()
