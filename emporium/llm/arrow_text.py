@@ -10,6 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+# What one step over a column works on at once, where more at a time gains nothing.
+SLICE_BYTES = 1 << 19
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a column without nulls, and where each text starts in them, with the end last."""
     width = np.int64 if pa.types.is_large_string(texts.type) else np.int32

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.arrow_text import in_slices
+from emporium.llm.arrow_text import SLICE_BYTES, in_slices
 from emporium.llm.byte_words import word_table
 from emporium.llm.components import component_labels
 from emporium.llm.storage import stored
@@ -79,7 +79,7 @@ def shingle_sets(texts: pa.Array):
     Words are runs of anything but ASCII white space, with A-Z in lower case.
     Fewer than five words are one shingle; without words the set is empty.
     """
-    for part in in_slices(texts.fill_null("")):
+    for part in in_slices(texts.fill_null(""), SLICE_BYTES):
         rows = part.cast(pa.binary()).to_pylist()
         hashes, places = _word_hashes(b" ".join(rows).translate(_WORDS))
         starts = np.searchsorted(places, np.cumsum([0, *(len(row) + 1 for row in rows)]))

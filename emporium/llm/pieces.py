@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from emporium.llm.arrow_text import in_slices
+from emporium.llm.arrow_text import SLICE_BYTES, in_slices
 from emporium.llm.storage import stored
 
 CHUNK_CHARS = 1 << 16
@@ -65,7 +65,7 @@ class Pieces:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of whole texts."""
-        parts = [_lists(self.model.encode(part.to_pylist(), num_threads=1)) for part in in_slices(texts.fill_null(""))]
+        parts = [_lists(self.model.encode(part.to_pylist(), num_threads=1)) for part in in_slices(texts.fill_null(""), SLICE_BYTES)]
         return pa.concat_arrays(parts) if parts else _lists([])
 
     def states(self, before: str, after: str) -> list[int]:
