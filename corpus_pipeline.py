@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 from emporium.llm import decontamination, exact_dedup, language_id, near_dedup, pieces
 from emporium.llm.storage import stored
 
+# Rows that Spark hands to a Python worker at once. Its own default of 10,000 would hold
+# tens of MB of text several times over in every worker.
+TEXTS_AT_ONCE = 1000
+
+
+def _hand_over_few_texts(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null texts and those without letters; name the language of the others where it is missing."""
+    _hand_over_few_texts(spark)
     return language_id.drop_unreadable(docs, language_id.fit_if_labelled(docs))
 
 
@@ -27,6 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by a shingle similarity of 0.8 or more."""
+    _hand_over_few_texts(spark)
     return near_dedup.drop_near_copies(docs)
 
 
@@ -37,6 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document, with its id, language and source."""
+    _hand_over_few_texts(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     coded = pieces.encode_documents(docs, model)
     return coded.select("doc.doc_id", "doc.lang", "doc.source", F.size("token_ids").alias("n_tokens"), "token_ids")
