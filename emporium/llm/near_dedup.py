@@ -36,8 +36,11 @@ HASHES = BANDS * ROWS
 # one in ten million pairs of that similarity lies further below.
 DEVIATIONS = 6.0
 
-# When Spark filters the texts before a join: from any size on, by as many bits as it allows.
-TEXT_FILTER = {"applicationSideScanSizeThreshold": "0", "creationSideThreshold": "1t", "numBits": str(1 << 26)}
+# How Spark filters texts before it shuffles them for a join: by 8 MB of bits, however many
+# texts there are, unless the keys wanted take more than 256 MB and would set most bits.
+TEXT_FILTER = {f"spark.sql.optimizer.runtime.bloomFilter.{name}": value for name, value in (
+    ("applicationSideScanSizeThreshold", "0"), ("creationSideThreshold", "256m"),
+    ("expectedNumItems", "4000000"), ("numBits", str(1 << 26)))}
 
 _seeds = np.random.default_rng(20_240_501)
 _FACTORS = _seeds.integers(0, 1 << 32, HASHES, np.uint64).astype(np.uint32) | np.uint32(1)
@@ -163,19 +166,25 @@ def _text_key(text: Column) -> list[Column]:
 def _full_sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, shingles) of ``nodes``, made again from one text each.
 
-    Where too many texts are wanted for a broadcast, Spark drops most others by a
-    Bloom filter of at most 8 MB before it shuffles texts.
+    Where too many texts are wanted for a broadcast, a Bloom filter drops most others
+    before texts are shuffled.
     """
-    for setting, value in TEXT_FILTER.items():
-        docs.sparkSession.conf.set(f"spark.sql.optimizer.runtime.bloomFilter.{setting}", value)
     wanted = stored(sketches.join(nodes, "node", "left_semi").groupBy("node")
                     .agg(F.min(F.struct("hash", "bytes")).alias("text")).select("text.*").distinct(), "wanted-texts")
     # Spark makes such a filter only from a side that has a condition of its own.
     wanted = wanted.where("bytes > 0")
     texts = docs.select("text", *_text_key(F.col("text"))).join(wanted, ["hash", "bytes"], "left_semi")
     made = F.arrow_udf(_sets, "node binary, shingles array<long>")(F.col("text"))
-    return stored(texts.select(made.alias("made")).select("made.*")
-                  .groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    sets = texts.select(made.alias("made")).select("made.*").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    conf = docs.sparkSession.conf
+    before = {name: conf.get(name) for name in TEXT_FILTER}
+    try:
+        for name, value in TEXT_FILTER.items():
+            conf.set(name, value)
+        return stored(sets, "shingle-sets")
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def _first_links(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, groups: DataFrame,
