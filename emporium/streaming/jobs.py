@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from emporium.functions.measures import exact_sum, half_up, month_text
 from emporium.operators import cleaning
-from emporium.streaming.upsert import read_stream_folder, read_table, read_upserted, start_upsert
+from emporium.streaming.upsert import RunBatches, read_stream_folder, read_table, read_upserted, start_upsert
 from emporium.tables import RAW_SCHEMAS, raw_schema
 
 ORDER_KEYS = ["order_id"]
@@ -36,13 +36,25 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
+def _upsert(spark: SparkSession, name: str, keys: list[str], landing: str, table: str, checkpoint: str,
+            files_per_batch: int | None, available_now: bool, merge_every: int | None) -> StreamingQuery:
+    stream = read_stream_folder(spark, landing, RAW_SCHEMAS[name], files_per_batch)
+    batches = RunBatches(table, keys, stream.schema, merge_every)
+    query = _finish(start_upsert(stream, batches, checkpoint, available_now), available_now)
+    if merge_every and available_now:
+        batches.merge(spark)
+    return query
+
+
 def start_orders_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
                         files_per_batch: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keep the survivor of each order id from raw order rows landing in ``landing``."""
-    stream = read_stream_folder(spark, landing, RAW_SCHEMAS["market_orders"], files_per_batch)
-    return _finish(start_upsert(stream, ORDER_KEYS, table, checkpoint, available_now),
-                   available_now)
+                        available_now: bool = True, merge_every: int | None = None) -> StreamingQuery:
+    """Keep the survivor of each order id from raw order rows landing in ``landing``.
+
+    With ``merge_every``, so many stored batches at a time are replaced by their
+    survivors, and again when a run with ``available_now`` ends.
+    """
+    return _upsert(spark, "market_orders", ORDER_KEYS, landing, table, checkpoint, files_per_batch, available_now, merge_every)
 
 
 def read_orders(spark: SparkSession, table: str) -> DataFrame:
@@ -53,11 +65,13 @@ def read_orders(spark: SparkSession, table: str) -> DataFrame:
 
 def start_reviews_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          files_per_batch: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep the survivor of each (review id, order id) from raw review rows."""
-    stream = read_stream_folder(spark, landing, RAW_SCHEMAS["order_reviews"], files_per_batch)
-    return _finish(start_upsert(stream, REVIEW_KEYS, table, checkpoint, available_now),
-                   available_now)
+                         available_now: bool = True, merge_every: int | None = None) -> StreamingQuery:
+    """Keep the survivor of each (review id, order id) from raw review rows.
+
+    With ``merge_every``, so many stored batches at a time are replaced by their
+    survivors, and again when a run with ``available_now`` ends.
+    """
+    return _upsert(spark, "order_reviews", REVIEW_KEYS, landing, table, checkpoint, files_per_batch, available_now, merge_every)
 
 
 def read_reviews(spark: SparkSession, table: str) -> DataFrame:
@@ -73,12 +87,18 @@ def _distinct_rows(stream: DataFrame) -> DataFrame:
         for f in stream.schema.fields]).dropDuplicates()
 
 
-def _replace_result(table: str):
+def _store_version(table: str):
+    """Store each complete result beside the earlier ones, as one file, which appears whole or not at all."""
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{table}/version={batch_id}")
     return store
 
 
+def _latest_version(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    versions = read_table(spark, table, StructType.fromDDL(f"{schema}, version bigint"))
+    return versions.join(versions.agg(F.max("version").alias("version")), "version").drop("version")
+
+
 def start_payment_mix(spark: SparkSession, landing: str, table: str, checkpoint: str,
                       files_per_batch: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
@@ -96,7 +116,7 @@ def start_payment_mix(spark: SparkSession, landing: str, table: str, checkpoint:
                 exact_sum("payment_value").alias("value_exact")))
     query = (mix.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_replace_result(table)))
+             .foreachBatch(_store_version(table)))
     query = query.trigger(availableNow=True) if available_now else query.trigger(
         processingTime="1 second")
     return _finish(query.start(), available_now)
@@ -104,8 +124,7 @@ def start_payment_mix(spark: SparkSession, landing: str, table: str, checkpoint:
 
 def read_payment_mix(spark: SparkSession, table: str) -> DataFrame:
     """The payment mix kept by :func:`start_payment_mix`, values rounded to 2 decimals."""
-    kept = read_table(spark, table, StructType.fromDDL(
-        "payment_type string, nb_commandes bigint, value_exact decimal(30,8)"))
+    kept = _latest_version(spark, table, "payment_type string, nb_commandes bigint, value_exact decimal(30,8)")
     return (kept
             .select("payment_type", "nb_commandes",
                     half_up(F.col("value_exact"), 2).alias("montant_total"))
@@ -129,7 +148,7 @@ def start_item_revenue_monthly(spark: SparkSession, landing: str, orders: DataFr
                .agg(exact_sum("price").alias("revenue_exact")))
     query = (monthly.writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_replace_result(table)))
+             .foreachBatch(_store_version(table)))
     query = query.trigger(availableNow=True) if available_now else query.trigger(
         processingTime="1 second")
     return _finish(query.start(), available_now)
@@ -137,8 +156,7 @@ def start_item_revenue_monthly(spark: SparkSession, landing: str, orders: DataFr
 
 def read_item_revenue_monthly(spark: SparkSession, table: str) -> DataFrame:
     """Monthly item revenue kept by :func:`start_item_revenue_monthly`, unrounded."""
-    kept = read_table(spark, table, StructType.fromDDL(
-        "month string, revenue_exact decimal(30,8)"))
+    kept = _latest_version(spark, table, "month string, revenue_exact decimal(30,8)")
     return (kept
             .select("month", F.col("revenue_exact").cast("double").alias("CA_mensuel"))
             .orderBy(F.col("month").asc_nulls_first()))

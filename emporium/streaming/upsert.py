@@ -1,20 +1,20 @@
 """Keyed upserts of raw rows arriving as a stream, restartable from a checkpoint.
 
-The batch cleaners keep, per key, the first row in a fixed order of the
-other columns. A stream cannot wait for all rows, so the survivor so far is
-kept per key in Spark's checkpointed state store: a streaming aggregation of
-the minimum of an ordering struct. Each micro-batch emits only the keys
-whose survivor changed, and ``foreachBatch`` stores them in a folder of their
-own, named by batch id and replaced if the batch is replayed after a failure.
-
-Survivors only ever move earlier in the order, so the stored table is read
-by taking the same minimum over all emitted rows; the cleaning rules
-(required columns, defaults, row rules) are applied to that survivor. A
-survivor that fails a rule therefore removes its key, whatever arrived before.
+The batch cleaners keep, per key, the first row in a fixed order of the other
+columns. Each micro-batch is reduced to its own first row per key and stored in a
+folder named by batch id, which is replaced if the batch is replayed after a failure.
+
+The stored table is read by taking the same minimum over all stored rows; the
+cleaning rules (required columns, defaults, row rules) are applied to that survivor.
+A survivor that fails a rule therefore removes its key, whatever arrived before.
+
+The minimum of minima is the minimum, so batches can be replaced by their survivors
+at any time without changing what a reader gets: see :class:`RunBatches`.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,23 +59,53 @@ def read_stream_folder(spark: SparkSession, landing: str, schema: str,
     return reader.parquet(landing).select(*declared.fieldNames())
 
 
-def start_upsert(stream: DataFrame, keys: Sequence[str], table: str, checkpoint: str,
+class RunBatches:
+    """The batch folders that one run of an upsert adds to ``table``, merged into one on request.
+
+    Merging stores the survivors first and removes the merged folders afterwards. Until then
+    their rows are stored twice, which changes no survivor; so a new reader finds the whole
+    table at every moment, and a stop in between loses nothing. A read that had already
+    begun when its folders were removed has to be started again. Only folders written by
+    this object are ever removed: each earlier run leaves what it had stored.
+    """
+
+    def __init__(self, table: str, keys: Sequence[str], schema: StructType, merge_every: int | None = None):
+        self.table, self.keys, self.schema, self.merge_every = table, keys, schema, merge_every
+        self.folders: list[str] = []
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the first row per key of a micro-batch; merge when ``merge_every`` folders have piled up."""
+        self._write(batch, f"{self.table}/batch={batch_id}")
+        if self.merge_every and len(self.folders) > self.merge_every:
+            self.merge(batch.sparkSession)
+
+    def merge(self, spark: SparkSession) -> None:
+        """Replace the folders of this run by one with at most one row per key."""
+        merged = list(self.folders)
+        if len(merged) < 2:
+            return
+        self._write(spark.read.schema(self.schema).parquet(*merged), f"{self.table}/batch=merged-{uuid.uuid4().hex}")
+        for folder in merged:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.folders.remove(folder)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        first_per_key_min(rows, self.keys).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
+        if folder not in self.folders:
+            self.folders.append(folder)
+
+
+def start_upsert(stream: DataFrame, batches: RunBatches, checkpoint: str,
                  available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start keeping the survivor per key of ``stream`` in the table folder ``table``.
+    """Start storing the first row per key of every micro-batch of ``stream`` in ``batches``.
 
     Rows with a null key part are left out: the cleaners drop them after
     deduplication, so they never reach the table.
     """
-    columns = stream.columns
-    present = stream.where(_all_not_null(keys))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # Readers take the survivor over all batches, so each is reduced for itself, without state.
-        first_per_key_min(batch, keys).select(*columns).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-    writer = (present.writeStream
+    writer = (stream.where(_all_not_null(batches.keys)).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(store))
+              .foreachBatch(batches.store))
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -53,6 +53,44 @@ def test_reviews_upsert(spark, tmp_path):
         Counter(rows_of_spark(cleaning.clean_reviews(raw)))
 
 
+def test_merged_batches_keep_one_row_per_key_and_change_no_reader(spark, tmp_path):
+    m = Marketplace(spark, data_dir("odd"))
+    for name, keys, start, read, clean in (
+            ("market_orders", jobs.ORDER_KEYS, jobs.start_orders_upsert, jobs.read_orders, cleaning.clean_orders),
+            ("order_reviews", jobs.REVIEW_KEYS, jobs.start_reviews_upsert, jobs.read_reviews, cleaning.clean_reviews)):
+        raw, root = m.raw(name), f"{tmp_path}/{name}"
+        land(raw, f"{root}/landing", 4, repeats=50)
+        start(spark, f"{root}/landing", f"{root}/table", f"{root}/checkpoint", files_per_batch=1, merge_every=2)
+        stored = spark.read.parquet(f"{root}/table")
+        assert stored.select("batch").distinct().count() == 1
+        assert stored.count() == stored.select(*keys).distinct().count() > 0
+        assert Counter(rows_of_spark(read(spark, f"{root}/table"))) == Counter(rows_of_spark(clean(raw)))
+
+
+def test_a_merged_survivor_that_fails_a_rule_still_hides_weaker_copies(spark, tmp_path):
+    landing, table, checkpoint = (f"{tmp_path}/{part}" for part in ("landing", "table", "checkpoint"))
+    # Made-up copies of one order: the first in order was delivered before it was bought.
+    raw = Marketplace(spark, data_dir("odd")).raw("market_orders")
+    row = raw.where("order_id is not null and order_purchase_timestamp is not null").limit(1).withColumn(
+        "order_id", F.lit("twice")).withColumn("order_approved_at", F.lit("2018-01-01").cast("timestamp_ntz"))
+    early, late = (row.withColumn("customer_id", F.lit("c"))
+                   .withColumn("order_purchase_timestamp", F.lit("2018-01-01").cast("timestamp_ntz"))
+                   .withColumn("order_delivered_carrier_date", F.lit("2018-01-02").cast("timestamp_ntz"))
+                   .withColumn("order_estimated_delivery_date", F.lit("2018-01-09").cast("timestamp_ntz"))
+                   .withColumn("order_delivered_customer_date", F.lit(day).cast("timestamp_ntz"))
+                   for day in ("2017-01-01", "2018-01-05"))
+    other = early.withColumn("order_id", F.lit("once"))
+    assert cleaning.clean_orders(late).count() == 1
+    for i, part in enumerate((early, other)):
+        part.coalesce(1).write.parquet(f"{landing}/part={i}")
+    jobs.start_orders_upsert(spark, landing, table, checkpoint, files_per_batch=1, merge_every=1)
+    before = rows_of_spark(jobs.read_orders(spark, table))
+    late.coalesce(1).write.parquet(f"{landing}/part=2")
+    jobs.start_orders_upsert(spark, landing, table, checkpoint, files_per_batch=1, merge_every=1)
+    whole = early.union(other).union(late)
+    assert rows_of_spark(jobs.read_orders(spark, table)) == rows_of_spark(cleaning.clean_orders(whole)) == before == []
+
+
 def test_payment_mix_counts_repeats_across_batches_once(spark, tmp_path):
     m = Marketplace(spark, data_dir("odd"))
     raw = m.raw("order_payments")
