@@ -81,3 +81,16 @@ def test_packed_bits_hardly_ever_rule_out_similar_sets(spark, similarity):
     differ = (1 - similarity) * 3 / 4
     missed = sum(math.comb(HASHES, n) * differ**n * (1 - differ)**(HASHES - n) for n in range(allowed + 1, HASHES + 1))
     assert missed < 1e-7
+
+
+def test_shuffled_texts_give_the_same_groups_and_leave_the_settings(spark):
+    rows = [(i, edited(prose(i % 12, 120), i // 12, i), "en") for i in range(48)]
+    threshold, filters = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.optimizer.runtime.bloomFilter.numBits"
+    before = spark.conf.get(threshold), spark.conf.get(filters)
+    try:
+        spark.conf.set(threshold, "-1")
+        found = {r.doc_id: r.component_id for r in near_copies(documents(spark, rows), 0.8).collect()}
+        assert spark.conf.get(filters) == before[1]
+    finally:
+        spark.conf.set(threshold, before[0])
+    assert [found[i] for i in range(48)] == components(rows, 80)[0]
