@@ -26,7 +26,7 @@ from emporium.sources.raw import read_raw_tables
 from emporium.tables import RAW_TABLES
 
 
-REPORT_MODULES = ("silver", "marts", "indicators", "quality", "approximate", "reviews", "layers")
+REPORT_MODULES = ("silver", "marts", "indicators", "quality", "approximate", "reviews", "buyers", "layers")
 
 
 def find_report(name: str) -> Callable[[SparkSession, str], DataFrame]:

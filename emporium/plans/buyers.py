@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import baskets, buyers, concentration, lateness
+from emporium.operators import baskets, buyers, concentration, demand, lateness
 from emporium.plans.inputs import Marketplace
 from emporium.session import run_folder
 
@@ -44,3 +44,9 @@ def late_delivery_model(spark: SparkSession, source: str) -> DataFrame:
     tables = m.orders, m.items, m.customers, m.sellers
     model = lateness.train_late_model(*tables, f"{run_folder(spark, 'models')}/late_delivery")
     return lateness.score_orders(model, *tables)
+
+
+def category_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Items expected per category in the months after the last known one."""
+    m = Marketplace(spark, source)
+    return demand.category_forecast(m.items, m.orders, m.products)

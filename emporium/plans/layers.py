@@ -18,7 +18,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import cleaning, indicators, marts, quality
+from emporium.operators import cleaning, indicators, marts, places, quality
+from emporium.operators.erasure import without_buyers
 from emporium.session import shared_dir
 from emporium.sources.lake import Lake
 from emporium.sources.raw import read_raw_tables
@@ -56,6 +57,18 @@ def default_lake(spark: SparkSession, source: str) -> Lake:
     return Lake(spark, f"{shared_dir(spark)}/emporium-lake/{tag}")
 
 
+def remaining(lake: Lake, raw: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """``raw`` less the rows of buyers erased from ``lake``, so that no later run brings them back."""
+    erased = lake.read_if_stored("erasures", "buyers")
+    return raw if erased is None else without_buyers(raw, erased)
+
+
+def _opened(spark: SparkSession, source: str) -> tuple[Lake, Mapping[str, DataFrame]]:
+    """The lake of ``source`` and the raw tables that may be stored in it."""
+    lake = default_lake(spark, source)
+    return lake, remaining(lake, read_raw_tables(spark, source))
+
+
 def load_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Row and column count of each raw table, counted in one pass each; schemas are logged."""
     for name, df in raw.items():
@@ -140,7 +153,11 @@ def write_kpis(lake: Lake) -> DataFrame:
 
 
 def full_refresh(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Run every layer in order; one row (layer, table_name, row_count) per table written."""
+    """Run every layer in order; one row (layer, table_name, row_count) per table written.
+
+    Buyers erased from the lake are left out.
+    """
+    raw = remaining(lake, raw)
     for row in load_report(raw).collect():
         log.info("raw table %s: %d rows, %d columns", row.table_name, row.row_count, row.column_count)
     bronze = write_bronze(lake, raw)
@@ -170,25 +187,25 @@ def raw_load_report(spark: SparkSession, source: str) -> DataFrame:
 
 def bronze_copy(spark: SparkSession, source: str) -> DataFrame:
     """Copy every raw table to the bronze layer, replacing the previous copy."""
-    return write_bronze(default_lake(spark, source), read_raw_tables(spark, source))
+    return write_bronze(*_opened(spark, source))
 
 
 def silver_build(spark: SparkSession, source: str) -> DataFrame:
     """Clean the raw tables into the silver layer; raw and silver row counts."""
-    return write_silver(default_lake(spark, source), read_raw_tables(spark, source))
+    return write_silver(*_opened(spark, source))
 
 
 def marts_build(spark: SparkSession, source: str) -> DataFrame:
     """Store the silver layer from the raw tables, then build and store the marts from it."""
-    lake = default_lake(spark, source)
-    write_silver(lake, read_raw_tables(spark, source))
+    lake, raw = _opened(spark, source)
+    write_silver(lake, raw)
     return write_marts(lake)
 
 
 def kpi_tables_build(spark: SparkSession, source: str) -> DataFrame:
     """Store silver and marts from the raw tables, then the fifteen indicator tables."""
-    lake = default_lake(spark, source)
-    write_silver(lake, read_raw_tables(spark, source))
+    lake, raw = _opened(spark, source)
+    write_silver(lake, raw)
     write_marts(lake)
     return write_kpis(lake)
 
@@ -196,3 +213,10 @@ def kpi_tables_build(spark: SparkSession, source: str) -> DataFrame:
 def full_refresh_run(spark: SparkSession, source: str) -> DataFrame:
     """The whole job from raw tables to indicator tables."""
     return full_refresh(default_lake(spark, source), read_raw_tables(spark, source))
+
+
+def zip_directory_build(spark: SparkSession, source: str) -> DataFrame:
+    """Store one agreed city, state and position per zip prefix as a silver table."""
+    lake = default_lake(spark, source)
+    lake.write(places.zip_directory(read_raw_tables(spark, source)["geolocation"]), "silver", "zip_directory")
+    return lake.read("silver", "zip_directory")

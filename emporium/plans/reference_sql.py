@@ -702,6 +702,63 @@ FULL_REFRESH_RUN = "\nUNION ALL\n".join(
     + [f"SELECT 'gold', kpi_name, row_count FROM ({KPI_TABLES_BUILD})"])
 
 
+def _monthly_checks(table: str, dated_by: str, key: str, conditions: dict[tuple[str, str], str]) -> str:
+    """SQL for the defects of a table by month: nulls, repeated keys and rows meeting ``conditions``."""
+    columns = [field.split()[0] for field in RAW_SCHEMAS[table].split(", ")]
+    counts = {("nulls", c): f"count(*) FILTER (WHERE {c} IS NULL)" for c in columns}
+    counts |= {check: f"count(*) FILTER (WHERE {condition})" for check, condition in conditions.items()}
+    counts["duplicate_keys", key] = f"count(*) - count(DISTINCT row({key}))"
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, CAST(date_trunc('month', {dated_by}) AS DATE) AS mois, '{check}' AS check_name, "
+        f"'{column}' AS column_name, {count} AS violations, count(*) AS total_rows "
+        f"FROM {table} WHERE {dated_by} IS NOT NULL GROUP BY ALL"
+        for (check, column), count in counts.items())
+
+
+_SCORE = ("(CASE WHEN regexp_full_match(review_score, ' *[+-]?[0-9]+ *') "
+          "THEN TRY_CAST(trim(review_score) AS INTEGER) END)")
+
+QUALITY_MONITORING_RUN = f"""
+WITH monthly AS (
+{_monthly_checks("market_orders", "order_purchase_timestamp", "order_id",
+                 {("date_order", "order_delivered_customer_date"): "order_delivered_customer_date < order_purchase_timestamp"})}
+UNION ALL
+{_monthly_checks("order_items", "shipping_limit_date", "order_id,order_item_id",
+                 {("negative_values", c): f"{c} < 0" for c in ("price", "freight_value")})}
+UNION ALL
+{_monthly_checks("order_reviews", "review_creation_date", "review_id,order_id",
+                 {("score_range", "review_score"): f"{_SCORE} NOT BETWEEN 1 AND 5"})}
+), usual AS (
+  SELECT *, sum(violations) OVER earlier / sum(total_rows) OVER earlier AS p0
+  FROM monthly
+  WINDOW earlier AS (PARTITION BY table_name, check_name, column_name ORDER BY mois
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT table_name, mois, check_name, column_name, violations, total_rows,
+       coalesce(violations / total_rows > p0 + 3 * sqrt(p0 * (1 - p0) / total_rows), false) AS alert
+FROM usual"""
+
+ZIP_DIRECTORY_BUILD = r"""
+WITH readings AS (SELECT * FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL),
+spelled AS (
+  SELECT geolocation_zip_code_prefix AS zip, geolocation_city AS city, count(*) AS n,
+         trim(regexp_replace(strip_accents(lower(geolocation_city)), '\s+', ' ', 'g')) AS plain
+  FROM readings WHERE geolocation_city IS NOT NULL GROUP BY ALL),
+cities AS (
+  SELECT zip, city, row_number() OVER (PARTITION BY zip ORDER BY readings DESC, plain, n DESC, city) AS place
+  FROM (SELECT *, sum(n) OVER (PARTITION BY zip, plain) AS readings FROM spelled)),
+states AS (
+  SELECT zip, state, row_number() OVER (PARTITION BY zip ORDER BY n DESC, state) AS place
+  FROM (SELECT geolocation_zip_code_prefix AS zip, geolocation_state AS state, count(*) AS n
+        FROM readings WHERE geolocation_state IS NOT NULL GROUP BY ALL))
+SELECT geolocation_zip_code_prefix, any_value(city) AS geolocation_city, any_value(state) AS geolocation_state,
+       median(geolocation_lat) FILTER (WHERE NOT isnan(geolocation_lat)) AS geolocation_lat,
+       median(geolocation_lng) FILTER (WHERE NOT isnan(geolocation_lng)) AS geolocation_lng
+FROM readings
+LEFT JOIN cities ON cities.zip = geolocation_zip_code_prefix AND cities.place = 1
+LEFT JOIN states ON states.zip = geolocation_zip_code_prefix AND states.place = 1
+GROUP BY geolocation_zip_code_prefix"""
+
+
 # Statement of each report, by report name.
 REFERENCE_SQL: dict[str, str] = {
     name.lower(): value for name, value in dict(globals()).items()

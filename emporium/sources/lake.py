@@ -5,11 +5,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Storage layers, the area for run reports such as the quality report, and rows that cleaning rejected.
-LAYERS = ("bronze", "silver", "gold", "reports", "quarantine")
+# Storage layers, the area for run reports such as the quality report, rows that cleaning rejected,
+# and the buyers to leave out.
+LAYERS = ("bronze", "silver", "gold", "reports", "quarantine", "erasures")
 
 
 @dataclass(frozen=True)
@@ -45,3 +47,12 @@ class Lake:
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
+
+    def read_if_stored(self, layer: str, name: str) -> DataFrame | None:
+        """The table, or None if it was never written."""
+        try:
+            return self.read(layer, name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
