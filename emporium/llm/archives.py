@@ -87,13 +87,20 @@ def _batched(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
+# Files are read back whole, one to a task, so their size is kept in bounds.
+RECORDS_PER_FILE = 5000
+
+
 def _schema(ddl: str) -> pa.Schema:
     kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
     return pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in ddl.split(", "))])
 
 
 def read_arc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document of the ARC files in ``folder``, with its place (file, at)."""
+    """One row per document of the ARC files in ``folder``, with its place (file, at).
+
+    A task holds one whole file as stored, so files must be under 2 GB.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +130,8 @@ def arc_to_warc(spark: SparkSession, arc_folder: str, warc_folder: str, order: C
 
     Of documents with equal payloads, empty ones included, the one smallest in
     ``order``, a column over the columns of ``read_arc``, becomes the response;
-    nulls come last and ties go by place.
+    nulls come last and ties go by place. Each file begins with a ``warcinfo`` record and
+    has at most ``RECORDS_PER_FILE`` records. An empty folder gives no records.
     """
     digest = F.arrow_udf(lambda p: pa.array([payload_digest(x.as_py()) for x in p], pa.string()), "string")
     places = stored(read_arc(spark, arc_folder).select(
@@ -138,14 +146,14 @@ def arc_to_warc(spark: SparkSession, arc_folder: str, warc_folder: str, order: C
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[dict]:
-            opened = False
+            written = 0
             for batch in batches:
                 for r in batch.to_pylist():
-                    if not opened:
+                    if written % RECORDS_PER_FILE == 0:
                         info = b"software: emporium\r\nformat: WARC File Format 1.1\r\n"
-                        yield {"value": warc_record("warcinfo", record_identifier(r["file"], -1), r["date"],
+                        yield {"value": warc_record("warcinfo", record_identifier(r["file"], -1 - r["at"]), r["date"],
                                                     {"Content-Type": "application/warc-fields"}, info)}
-                        opened = True
+                        written += 1
                     again = r["of_file"] is not None
                     block = r["head"] if again else r["head"] + r["payload"]
                     fields = {
@@ -157,11 +165,13 @@ def arc_to_warc(spark: SparkSession, arc_folder: str, warc_folder: str, order: C
                         "Content-Type": "application/http; msgtype=response" if r["head"] else r["content_type"]}
                     yield {"value": warc_record("revisit" if again else "response", record_identifier(r["file"], r["at"]),
                                                 r["date"], fields, block)}
+                    written += 1
         yield from _batched(rows(), _schema("value binary"))
 
     (read_arc(spark, arc_folder).join(revisits, ["file", "at"], "left").mapInArrow(records, "value binary")
      .select(as_text(F.col("value")).alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(warc_folder))
+     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(warc_folder))
 
 
 def as_text(value: Column) -> Column:
@@ -221,6 +231,9 @@ def payload_summary(records: DataFrame, key: Column) -> DataFrame:
     full = rows.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("key").alias("of"), F.col("own_digest").alias("full_digest"),
         F.col("own_bytes").alias("full_bytes"))
-    return rows.join(full, "refers_to", "left").select(
-        "key", F.coalesce("full_bytes", "own_bytes").alias("payload_bytes"),
-        F.coalesce("full_digest", "own_digest").alias("payload_digest"), "record_type", F.col("of").alias("refers_to"))
+    # Responses refer to nothing, so only revisits are joined.
+    revisits = rows.where("record_type = 'revisit'").join(full, "refers_to", "left").select(
+        "key", "full_bytes", "full_digest", "record_type", "of")
+    responses = rows.where("record_type != 'revisit'").select(
+        "key", "own_bytes", "own_digest", "record_type", F.lit(None).cast(records.select(key).schema[0].dataType))
+    return responses.union(revisits).toDF("key", "payload_bytes", "payload_digest", "record_type", "refers_to")
