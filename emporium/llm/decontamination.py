@@ -8,8 +8,9 @@ of case, punctuation or layout hide nothing.
 Windows as long as an item are compared by 64-bit SimHash fingerprints. Cutting
 fingerprints into radius + 1 blocks makes any two within the radius agree on a
 whole block, so an equality join on blocks finds all of them; the exact similarity
-then decides. A window that shares no shingle with any item has similarity 0, so
-only windows around a shared shingle are fingerprinted.
+then decides. A window that shares no shingle with an item has similarity 0 to it, so
+windows are cut around shared shingles, and blocks are joined only within the pairs
+of window and item that share one.
 """
 
 from __future__ import annotations
@@ -73,14 +74,19 @@ def _weighted_shingles(words: Column) -> Column:
         "#", s, F.size(F.filter(F.slice(shingles, 1, i + 1), lambda t: t == s)).cast("string")))
 
 
+def _sharing_a_shingle(passages: DataFrame, items: DataFrame) -> DataFrame:
+    """(passage, item): pairs of equal length with a common shingle."""
+    mine, theirs = (_placed_shingles(frame, key, "length").select(key, "length", "shingle").distinct()
+                    for frame, key in ((passages, "passage"), (items, "item")))
+    return mine.join(theirs, ["length", "shingle"]).select("passage", "item").distinct()
+
+
 def _similar_items(passages: DataFrame, items: DataFrame, min_similarity: float, radius: int) -> DataFrame:
     """(passage, length, words) x (item, length, words) -> (passage, item, similarity) of the similar ones."""
     cut = F.explode(_blocks(radius)).alias("block")
-    left = passages.join(_fingerprints(passages, "passage"), "passage")
-    right = items.join(_fingerprints(items, "item"), "item")
-    near = (left.select("passage", "length", "fingerprint", cut)
-            .join(right.select("item", "length", F.col("fingerprint").alias("other"), cut.alias("block"))
-                  .withColumnRenamed("block", "block"), ["length", "block"])
+    left = _sharing_a_shingle(passages, items).join(_fingerprints(passages, "passage"), "passage")
+    right = _fingerprints(items, "item").select("item", F.col("fingerprint").alias("other"), cut)
+    near = (left.select("passage", "item", "fingerprint", cut).join(right, ["item", "block"])
             .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius)
             .select("passage", "item").distinct())
     shared, union = F.array_intersect("mine", "theirs"), F.array_union("mine", "theirs")
@@ -124,11 +130,11 @@ def leaking_texts(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
         .distinct(), "windows")
     # A passage that many documents share is fingerprinted and compared once.
     passages = stored(windows.select("passage", "length").distinct()
-                      .select(F.struct("passage", "length").alias("passage"), "length",
-                              F.split("passage", " ").alias("words")), "passages")
-    found = _similar_items(passages, items, min_similarity, radius)
-    return (windows.withColumn("passage", F.struct("passage", "length"))
-            .join(found, "passage").join(items.select("item", "item_id"), "item")
+                      .select(F.monotonically_increasing_id().alias("id"), "passage", "length"), "passages")
+    found = _similar_items(passages.select(F.col("id").alias("passage"), "length", F.split("passage", " ").alias("words")),
+                           items, min_similarity, radius)
+    return (windows.join(passages, ["passage", "length"])
+            .join(found.withColumnRenamed("passage", "id"), "id").join(items.select("item", "item_id"), "item")
             .groupBy("hash", "bytes", "item", "item_id")
             .agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
             .select("hash", "bytes", "item_id", (-F.col("best.col2")).alias("start"), "best.similarity"))

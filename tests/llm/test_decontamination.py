@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from emporium.llm.decontamination import drop_leaks, find_leaks
 from tests.llm.helpers import documents, odd_rows, prose
 
@@ -36,3 +39,35 @@ def test_empty_tables(spark):
     docs = documents(spark, odd_rows())
     assert find_leaks(docs.limit(0), benchmark(spark)).count() == 0
     assert find_leaks(docs, benchmark(spark).limit(0)).count() == 0
+
+
+def shingles(words):
+    return Counter(" ".join(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+
+
+def test_all_windows_compared_one_by_one(spark):
+    draw = random.Random(5)
+    # Made-up items with a shared beginning, and repeated words in one of them.
+    items = [(i, "of the and to in that " + prose(300 + i, draw.randint(5, 60))) for i in range(12)] + [(12, "to be " * 12)]
+    rows = []
+    for doc_id in range(60):
+        words = draw.choice(items)[1].split()
+        for _ in range(draw.randint(0, 3)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randint(0, 1)] = ["changed"] * draw.randint(0, 1)
+        rows.append((doc_id, f"{prose(doc_id, draw.randint(0, 40))} {' '.join(words)} {prose(900 + doc_id, draw.randint(0, 40))}", "en"))
+    expected = {}
+    for doc_id, text, _ in rows:
+        words = text.split()
+        for item_id, item in items:
+            size = len(item.split())
+            best = 0.0
+            for start in range(max(1, len(words) - size + 1)):
+                a, b = shingles(words[start:start + size]), shingles(item.split())
+                best = max(best, (a & b).total() / (a | b).total())
+            if best >= 0.8 and len(words) >= size:
+                expected[doc_id, item_id] = best
+    found = find_leaks(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found.collect()} == {
+        k: round(v, 9) for k, v in expected.items()}
+    assert 20 < len(expected) < 60
