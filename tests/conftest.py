@@ -26,7 +26,7 @@ def spark():
     session = build_session("local[*]", app_name="emporium-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="emporium-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="emporium-tests-"))
     yield session
     session.stop()
 
