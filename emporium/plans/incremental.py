@@ -1,8 +1,9 @@
 """Silver tables, marts and indicators kept current batch by batch, without rebuilding from all raw rows.
 
 Each batch of raw rows is reduced by itself and added to what is stored. Then only the
-orders that it touches are joined anew, and their mart rows replace the earlier ones:
-readers take an order's rows from the last batch that touched it.
+orders that it touches are joined anew, and each mart is stored again with their rows in
+place of the earlier ones. So indicators and readers take the marts as they lie, without
+a join. Two copies of each mart are kept in turn, the current one and the one before it.
 
 A batch counts once it is noted as applied, which is its last step. What a stopped run
 left behind is not read, and is replaced when that or another batch takes its place. So
@@ -18,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.ordering import first_per_key
+from emporium.functions.ordering import first_per_key, ordering_columns
 from emporium.operators import cleaning, indicators, marts
 from emporium.plans.layers import _all
 from emporium.sources.lake import Lake
@@ -26,8 +27,6 @@ from emporium.tables import RAW_SCHEMAS, SILVER_NAMES
 
 KEYS = {"market_orders": ["order_id"], "customers": ["customer_id"], "order_reviews": ["review_id", "order_id"],
         "products": ["product_id"], "sellers": ["seller_id"]}
-# Marts whose rows belong to one order each.
-ORDER_MARTS = ("items_base", "mart_delivery", "mart_payments")
 PLACE = list(cleaning.GEO_KEYS)
 _SUMS = "lat double, lat_n long, lng double, lng_n long"
 _STATE_SCHEMAS = RAW_SCHEMAS | {
@@ -90,30 +89,51 @@ class IncrementalStore:
             return marts.mart_sales(self.mart("items_base", batches))
         if name == "mart_geo":
             return marts.mart_geo(self.mart("items_base", batches), _cleaned("geolocation", self.state("geolocation", batches)))
-        latest = (self._read("touched", "order_id string", batches).groupBy("order_id").agg(F.max("_batch").alias("_batch")))
-        return self._read(f"marts/{name}", self._mart_schemas[name], batches).join(latest, ["order_id", "_batch"]).drop("_batch")
+        return self._stored_mart(name, batches).drop("_built")
+
+    def _mart_folder(self, name: str, batches: int) -> str:
+        return f"{self.root}/marts/{name}/copy={batches % 2}"
+
+    def _stored_mart(self, name: str, batches: int) -> DataFrame:
+        """A mart as the first ``batches`` batches left it; ``_built`` is the batch that built a row."""
+        schema = f"{self._mart_schemas[name]}, _built int"
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._mart_folder(name, batches))
+
+    def _replace_orders(self, name: str, built: DataFrame, touched: DataFrame, batch: int) -> None:
+        """Store a mart with the rows ``built`` for the touched orders and the earlier rows of all others."""
+        others = self._stored_mart(name, batch).join(touched, "order_id", "left_anti")
+        (others.unionByName(built.withColumn("_built", F.lit(batch)))
+         .write.mode("overwrite").parquet(self._mart_folder(name, batch + 1)))
 
     @cached_property
     def _mart_schemas(self) -> dict[str, str]:
-        empty = {name: self.spark.createDataFrame([], schema) for name, schema in RAW_SCHEMAS.items()}
-        return {name: ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
-                for name, df in self._built({name: cleaning.CLEANERS[name](df) for name, df in empty.items()}).items()}
+        silver = {name: cleaning.CLEANERS[name](self.spark.createDataFrame([], schema)) for name, schema in RAW_SCHEMAS.items()}
+        orders = marts.orders_with_known_customers(silver["market_orders"], silver["customers"])
+        base = self._items(silver, orders)
+        built = {"items_base": base, "mart_delivery": marts.mart_delivery(base, silver["order_reviews"]),
+                 "mart_payments": marts.payments_with_orders(silver["order_payments"], orders)}
+        return {name: ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema) for name, df in built.items()}
 
     @staticmethod
-    def _built(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        base = marts.items_base(silver["order_items"], silver["market_orders"], silver["products"], silver["sellers"],
-                                silver["customers"], silver["category_translation"])
-        return {"items_base": base, "mart_delivery": marts.mart_delivery(base, silver["order_reviews"]),
-                "mart_payments": marts.mart_payments(silver["order_payments"], silver["market_orders"], silver["customers"])}
+    def _items(silver: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
+        return marts.items_with_orders(silver["order_items"], orders.where("customer_known"), silver["products"],
+                                       silver["sellers"], silver["category_translation"])
+
+    def _stored_once(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` stored for the batch at hand, in place of the earlier batch's, because several steps read it."""
+        df.write.mode("overwrite").parquet(f"{self.root}/at_hand/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/at_hand/{name}")
 
     def _changed(self, name: str, batch: int) -> DataFrame:
         """Keys of a parent table whose stored row is another one since this batch."""
         key = KEYS[name][0]
-        new = self._read(f"state/{name}", RAW_SCHEMAS[name], batch + 1)
-        seen = new.where(F.col("_batch") == batch).select(key).distinct()
-        now, before = (first_per_key(rows.drop("_batch").join(seen, key, "left_semi"), [key])
-                       for rows in (new, new.where(F.col("_batch") < batch)))
-        return now.exceptAll(before).select(key).distinct()
+        rows = self._read(f"state/{name}", RAW_SCHEMAS[name], batch + 1)
+        seen = rows.where(F.col("_batch") == batch).select(key).distinct()
+        # Of equal rows the earliest comes first, so a copy changes nothing.
+        order = [*ordering_columns(rows.drop("_batch"), [key]), F.col("_batch")]
+        return first_per_key(rows.join(seen, key, "left_semi"), [key], order).where(F.col("_batch") == batch).select(key)
 
     def _touched(self, batch: int) -> DataFrame:
         """Orders whose mart rows can differ since this batch."""
@@ -121,7 +141,8 @@ class IncrementalStore:
             return self._read(f"state/{name}", RAW_SCHEMAS[name], batch + 1).where(F.col("_batch") == batch)
 
         direct = [added(name).select("order_id") for name in ("market_orders", "order_items", "order_payments", "order_reviews")]
-        orders, items = self.state("market_orders", batch + 1), self.state("order_items", batch + 1)
+        # Orders and items of this batch are touched anyway; its parents can only change earlier ones.
+        orders, items = self.state("market_orders", batch), self.state("order_items", batch)
         products = self.state("products", batch + 1)
         earlier = self.state("category_translation", batch)
         names = added("category_translation").drop("_batch").subtract(earlier).select("product_category_name")
@@ -139,17 +160,20 @@ class IncrementalStore:
             return False
         batch = len(done)
         _all([partial(self._write, _reduced(table, raw[table]), f"state/{table}", batch) for table in RAW_SCHEMAS])
-        self._write(self._touched(batch), "touched", batch)
-        touched = self.spark.read.parquet(f"{self.root}/touched/_batch={batch}")
+        touched = self._stored_once(self._touched(batch), "order_ids")
 
         rows = {table: self.state(table, batch + 1) for table in RAW_SCHEMAS if table != "geolocation"}
         for table in ("market_orders", "order_items", "order_payments", "order_reviews"):
             rows[table] = rows[table].join(touched, "order_id", "left_semi")
-        for table, key, by in (("customers", "customer_id", "market_orders"), ("products", "product_id", "order_items"),
-                               ("sellers", "seller_id", "order_items")):
-            rows[table] = rows[table].join(rows[by].select(key).distinct(), key, "left_semi")
-        built = self._built({table: _cleaned(table, df) for table, df in rows.items()})
-        _all([partial(self._write, df, f"marts/{mart}", batch) for mart, df in built.items()])
+        rows["customers"] = rows["customers"].join(rows["market_orders"].select("customer_id").distinct(), "customer_id", "left_semi")
+        silver = {table: _cleaned(table, df) for table, df in rows.items()}
+        orders = self._stored_once(marts.orders_with_known_customers(silver["market_orders"], silver["customers"]), "orders")
+        _all([partial(self._replace_orders, mart, built, touched, batch)
+              for mart, built in (("items_base", self._items(silver, orders)),
+                                  ("mart_payments", marts.payments_with_orders(silver["order_payments"], orders)))])
+        # Read back, so that the joins of the item rows run once.
+        items = self._stored_mart("items_base", batch + 1).where(F.col("_built") == batch)
+        self._replace_orders("mart_delivery", marts.mart_delivery(items, silver["order_reviews"]), touched, batch)
 
         current = {"sales": self.mart("mart_sales", batch + 1), "delivery": self.mart("mart_delivery", batch + 1),
                    "payments": self.mart("mart_payments", batch + 1)}
