@@ -101,6 +101,13 @@ def test_payment_mix_counts_repeats_across_batches_once(spark, tmp_path):
         rows_of_spark(indicators.payment_mix(m.payments_mart))
 
 
+def test_rows_seen_are_stored_and_not_held_by_executors(spark, tmp_path):
+    land(Marketplace(spark, data_dir("odd")).raw("order_payments"), f"{tmp_path}/landing", 2)
+    query = jobs.start_payment_mix(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint", files_per_batch=1)
+    assert len(query.recentProgress) >= 2
+    assert all(not progress["stateOperators"] for progress in query.recentProgress)
+
+
 def test_item_revenue_stream(spark, tmp_path):
     m = Marketplace(spark, data_dir("odd"))
     land(m.raw("order_items"), f"{tmp_path}/landing", 4, repeats=50)
