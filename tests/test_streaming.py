@@ -102,10 +102,16 @@ def test_payment_mix_counts_repeats_across_batches_once(spark, tmp_path):
 
 
 def test_rows_seen_are_stored_and_not_held_by_executors(spark, tmp_path):
-    land(Marketplace(spark, data_dir("odd")).raw("order_payments"), f"{tmp_path}/landing", 2)
-    query = jobs.start_payment_mix(spark, f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint", files_per_batch=1)
-    assert len(query.recentProgress) >= 2
-    assert all(not progress["stateOperators"] for progress in query.recentProgress)
+    m = Marketplace(spark, data_dir("odd"))
+    orders = m.orders.localCheckpoint()
+    for name, start in (("order_payments", jobs.start_payment_mix),
+                        ("order_items", lambda s, landing, *rest, **kw: jobs.start_item_revenue_monthly(
+                            s, landing, orders, *rest, **kw))):
+        root = f"{tmp_path}/{name}"
+        land(m.raw(name), f"{root}/landing", 2)
+        query = start(spark, f"{root}/landing", f"{root}/table", f"{root}/checkpoint", files_per_batch=1)
+        assert len(query.recentProgress) >= 2
+        assert all(not progress["stateOperators"] for progress in query.recentProgress)
 
 
 def test_item_revenue_stream(spark, tmp_path):
