@@ -158,11 +158,12 @@ def full_refresh(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
     Buyers erased from the lake are left out.
     """
     raw = remaining(lake, raw)
-    for row in load_report(raw).collect():
-        log.info("raw table %s: %d rows, %d columns", row.table_name, row.row_count, row.column_count)
     bronze = write_bronze(lake, raw)
     bronze_rows = {r.table_name: r.rows_written for r in bronze.collect()}
     stored_raw = {name: lake.read("bronze", name) for name in raw}
+    # Counted as stored, so that erased buyers are looked for only once.
+    for row in load_report(stored_raw).collect():
+        log.info("raw table %s: %d rows, %d columns", row.table_name, row.row_count, row.column_count)
     silver = write_silver(lake, stored_raw, bronze_rows)
     write_quality_report(lake)
     mart_rows = write_marts(lake)

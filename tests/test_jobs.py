@@ -74,3 +74,12 @@ def test_stored_marketplace_gives_the_same_reports(spark, run):
     assert rows_of_spark(ind.state_scorecard(stored.sales, stored.delivery).orderBy("customer_state")) \
         == rows_of_spark(ind.state_scorecard(lazy.sales, lazy.delivery).orderBy("customer_state"))
     assert Counter(rows_of_spark(stored.orders)) == Counter(rows_of_spark(lazy.orders))
+
+
+def test_raw_rows_are_counted_from_their_stored_copies(spark, tmp_path, monkeypatch):
+    counted, count = {}, layers.load_report
+    monkeypatch.setattr(layers, "load_report", lambda raw: counted.update(raw) or count(raw))
+    lake = Lake(spark, str(tmp_path))
+    layers.full_refresh(lake, read_raw_tables(spark, data_dir("sf0.001")))
+    assert len(counted) == 9
+    assert all("/bronze/" in file for df in counted.values() for file in df.inputFiles())
